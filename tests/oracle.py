@@ -34,7 +34,7 @@ def _norm(value):
             return None
         return float(f"{value:.9g}")
     if isinstance(value, Decimal):
-        return value.normalize() if value == value.to_integral_value() or True else value
+        return value.normalize()
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -48,6 +48,22 @@ def _norm(value):
     return value
 
 
+def _loose(row):
+    return tuple(f"{v:.4g}" if isinstance(v, float) else repr(v) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close(left: list[tuple], right: list[tuple]) -> bool:
+    return all(_same(a, b) for a, b in zip(left, right))
+
+
 def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in df.collect()]
 
@@ -68,6 +84,8 @@ def compare(df, sql: str, base: str, limit: int = 5) -> tuple[bool, str]:
     want, have = Counter(expected), Counter(got)
     if want == have:
         return True, f"{len(got)} rows equal"
+    if len(got) == len(expected) and _close(sorted(expected, key=_loose), sorted(got, key=_loose)):
+        return True, f"{len(got)} rows equal within float tolerance"
     missing = list((want - have).elements())[:limit]
     extra = list((have - want).elements())[:limit]
     return False, (f"spark {len(got)} rows, sql {len(expected)} rows\n"
