@@ -52,8 +52,10 @@ def write_snapshot(df: DataFrame, path: str, checks: Sequence[Check] = (),
 
 
 def write_split(df: DataFrame, routes: Mapping[str, Column],
-                columns: Mapping[str, Sequence[str]] | None = None) -> None:
-    """Write the rows of ``df`` matching each route's predicate to that route's path.
+                columns: Mapping[str, Sequence[str]] | None = None,
+                distinct: bool = False) -> None:
+    """Write the rows of ``df`` matching each route's predicate to that route's path,
+    optionally projected to the route's ``columns`` and de-duplicated.
 
     The input is persisted so its plan runs once for all routes.
     """
@@ -63,6 +65,8 @@ def write_split(df: DataFrame, routes: Mapping[str, Column],
             part = cached.filter(predicate)
             if columns and path in columns:
                 part = part.select(*columns[path])
+            if distinct:
+                part = part.distinct()
             part.write.mode("overwrite").parquet(path)
     finally:
         cached.unpersist()
