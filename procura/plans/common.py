@@ -18,8 +18,13 @@ _HERE = Path(__file__).parent
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL that states what the job ``name`` returns, over views named
-    after the input tables. Used to test the Spark plan."""
-    return (_HERE / f"{name}.sql").read_text()
+    after the input tables. Used to test the Spark plan. The file lies
+    beside the job's module."""
+    for folder in ("plans", "quality", "streaming"):
+        path = _HERE.parent / folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(f"no reference SQL for {name!r}")
 
 
 def current_items(po_item: DataFrame) -> DataFrame:

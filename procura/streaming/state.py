@@ -1,0 +1,56 @@
+"""Versioned snapshot tables written by streaming micro-batches.
+
+Micro-batch ``n`` writes the complete new state to ``<root>/version=<n>``.
+A replayed batch (after a restart, Structured Streaming re-runs the last
+uncommitted batch id with the same input) overwrites its own version, and
+always starts from the largest version below its id, so a restart neither
+loses nor double counts rows. Readers take the largest version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+VERSION = "version"
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    try:
+        listed = spark.read.parquet(root).select(VERSION).distinct().collect()
+    except Exception as exc:  # no version written yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return []
+        raise
+    return sorted(int(r[VERSION]) for r in listed)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{VERSION}={version}"
+
+
+def read_version_before(spark: SparkSession, root: str, version: int,
+                        schema: StructType) -> DataFrame:
+    """The snapshot with the largest version below ``version`` (empty if none)."""
+    earlier = [v for v in _versions(spark, root) if v < version]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, earlier[-1]))
+
+
+def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The newest snapshot (empty if nothing was written)."""
+    versions = _versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write (or rewrite, on replay) one snapshot version."""
+    df.write.mode("overwrite").parquet(version_path(root, version))
+
+
+def null_safe_sum(c: str) -> F.Column:
+    return F.sum(F.coalesce(F.col(c), F.lit(0)))
