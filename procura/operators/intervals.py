@@ -16,28 +16,36 @@ def count_covering_intervals(points: DataFrame, intervals: DataFrame, keys: Sequ
     and ``start <= point <= end`` (all non-null).
 
     Joining points to intervals directly pairs every point of a hot key with
-    every interval of that key. Instead the intervals of a key are folded
-    into a step function of the day (+1 at each start, −1 after each end),
-    whose pieces are disjoint, and the pieces are cut into calendar-month
-    buckets. A point then meets at most the ~31 pieces of its key and month,
-    so the work grows with the data, not with its square. Interval ends are
-    clamped to the range of the points' dates, which bounds the bucket count.
+    every interval of that key. Instead:
+
+    1. per key, the range of the points' dates is taken (a map-side
+       combined aggregation); intervals of keys without points drop out and
+       the others are clamped to that range;
+    2. the intervals of a key are folded into a step function of the day
+       (+1 at each start, −1 after each end), whose pieces are disjoint and
+       whose number per key is bounded by the days in the range;
+    3. the pieces are cut into calendar-month buckets and joined to the
+       points on key and month, so a point meets at most the ~31 pieces of
+       its key and month: the work grows with the data, not its square.
     """
     keys = list(keys)
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    lo = points.select(F.min(point)).scalar()
-    hi = points.select(F.max(point)).scalar()
-
+    ranges = (points.filter(complete & F.col(point).isNotNull()).groupBy(*keys)
+              .agg(F.min(point).alias("__lo"), F.max(point).alias("__hi")))
     spans = (intervals
              .filter(complete & F.col(start).isNotNull() & F.col(end).isNotNull()
                      & (F.col(start) <= F.col(end)))
-             .select(*keys, F.greatest(F.col(start), lo).alias("__s"),
-                     F.least(F.col(end), hi).alias("__e"))
-             .filter(lo.isNotNull() & (F.col("__s") <= F.col("__e"))))
-    deltas = (spans.select(*keys, F.col("__s").alias("__day"), F.lit(1).alias("__d"))
-              .unionByName(spans.select(*keys, F.date_add("__e", 1).alias("__day"),
-                                        F.lit(-1).alias("__d")))
-              .groupBy(*keys, "__day").agg(F.sum("__d").alias("__d")))
+             .select(*keys, start, end)
+             .join(ranges, keys, "inner")
+             .select(*keys, F.greatest(F.col(start), F.col("__lo")).alias("__s"),
+                     F.least(F.col(end), F.col("__hi")).alias("__e"))
+             .filter(F.col("__s") <= F.col("__e")))
+    steps = F.explode(F.array(
+        F.struct(F.col("__s").alias("day"), F.lit(1).alias("d")),
+        F.struct(F.date_add("__e", 1).alias("day"), F.lit(-1).alias("d"))))
+    deltas = (spans.select(*keys, steps.alias("__step"))
+              .groupBy(*keys, F.col("__step.day").alias("__day"))
+              .agg(F.sum("__step.d").alias("__d")))
     w = Window.partitionBy(*keys).orderBy("__day")
     pieces = (deltas
               .withColumn("__n", F.sum("__d").over(w.rowsBetween(Window.unboundedPreceding, 0)))

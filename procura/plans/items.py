@@ -253,3 +253,64 @@ def material_price_range_job(spark: SparkSession, base: str) -> DataFrame:
 
 def exchange_rate_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
     return exchange_rate_conflicts(Tables(spark, base).exchange_rate)
+
+
+# --- incremental loads -------------------------------------------------------------------
+
+def batch_dates(po_item: DataFrame) -> list:
+    """The load batches of an extract: its distinct UTC extraction dates, oldest first.
+
+    One value per calendar day, so the list is bounded by the calendar,
+    not by the data volume.
+    """
+    rows = with_batch_date(po_item).select("batch_date").distinct().orderBy("batch_date").collect()
+    return [r["batch_date"] for r in rows]
+
+
+def append_item_batches(po_item: DataFrame, out: str, max_batches: int | None = None) -> list:
+    """Append-only load of new item keys, one batch per extraction date.
+
+    Each batch appends every row whose key matches no row appended before
+    (rows repeated within the batch all go in; a row with a null key part
+    always goes in). Batches already in the output are skipped, so after a
+    stop the load resumes with the first batch not yet written and never
+    appends a batch twice; the output is never rewritten. Each batch is one
+    Spark write job, committed as a whole. Returns the batch dates written.
+    """
+    from procura.sources.sinks import append_new_keys, last_value
+
+    spark = po_item.sparkSession
+    done = last_value(spark, out, "batch_date")
+    staged = with_batch_date(po_item)
+    written = []
+    for day in batch_dates(po_item):
+        if done is not None and day <= done:
+            continue
+        if max_batches is not None and len(written) >= max_batches:
+            break
+        append_new_keys(staged.filter(F.col("batch_date") == F.lit(day)), out, ITEM_KEY)
+        written.append(day)
+    return written
+
+
+def upsert_item_extract(extract: DataFrame, root: str, version: int) -> None:
+    """Merge one item extract into the current-state table under ``root`` as ``version``.
+
+    The merge starts from the newest version below ``version``, so rerunning
+    a load (same version) or resuming after a stop leaves the same table.
+    """
+    from procura.sources.schemas import PO_ITEM
+    from procura.streaming.state import read_version_before, write_version
+
+    spark = extract.sparkSession
+    state = read_version_before(spark, root, version, PO_ITEM)
+    merged = current_items(state.unionByName(extract.select(*PO_ITEM_COLUMNS)))
+    write_version(merged, root, version)
+
+
+def read_current_items(spark: SparkSession, root: str) -> DataFrame:
+    """The current-state item table written by ``upsert_item_extract``."""
+    from procura.sources.schemas import PO_ITEM
+    from procura.streaming.state import read_latest
+
+    return read_latest(spark, root, PO_ITEM)

@@ -25,6 +25,7 @@ from procura.quality.assertions import (
 from procura.quality.registry import issue_catalog, live_for_dataset
 from procura.quality.rules import contract_rules, price_rules, supplier_rules, taxonomy_rules
 from procura.quality.scoring import apply_controls, control_counts, remediation_rows, scored_controls
+from procura.session import checkpoint_dir
 from procura.sources import Tables, write_snapshot
 
 CONTRACT_DATASET = "contract_agreement"
@@ -60,6 +61,18 @@ def resolve_plant(df: DataFrame, plant: DataFrame, attributes: tuple[str, ...] =
     return located.withColumns(chosen).drop(*helpers)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate feeds several aggregations and joins
+    (group statistics joined back, self-joins): each use then scans the
+    checkpoint instead of re-running the plan upstream, and the lineage
+    (and a lost executor's recomputation) stops there.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _verdict_columns(df: DataFrame) -> list[str]:
     out = []
     for c in scored_controls(df):
@@ -79,7 +92,7 @@ def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame
     its own.
     """
     located = with_vendor(with_parent(resolve_plant(items, plant)), vendor)
-    located = located.filter(F.col("bg_name").isin(*cfg.business_groups))
+    located = materialize(located.filter(F.col("bg_name").isin(*cfg.business_groups)))
     located = attach_group_stats(located, ["material", "vendor_id", "plant_code", "doc_type", "bg_name"],
                                  {"__open_items": F.count_if(F.col("deleted").isNull())})
     located = material_group_stats(located, ("bg_name",))

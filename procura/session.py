@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once their DataFrame is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -38,7 +40,7 @@ def build_session(master: str | None = None, app_name: str = "procura",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in SESSION_SETTINGS.items():
-        if key != "spark.ui.enabled":
+        if key not in ("spark.ui.enabled", "spark.cleaner.referenceTracking.cleanCheckpoints"):
             spark.conf.set(key, value)
     return spark
 
