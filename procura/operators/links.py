@@ -23,10 +23,13 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
     ``broken`` (stopped at a reference to a missing node) and ``cyclic``
     (stopped at a node already visited).
 
-    Each round is one join of the still-running walks with the link table;
-    finished walks leave the loop, and every round's state is checkpointed
-    to the shared checkpoint folder so lineage stays short. The number of
-    rounds is the longest chain, with no cap unless ``max_rounds`` is given.
+    Only nodes a walk can visit enter the link table: the start nodes and
+    the nodes some other node references. The link table is hash-partitioned
+    on the node key and checkpointed once, so each round shuffles only the
+    still-running walks; finished walks leave the loop, and every round's
+    state is checkpointed to the shared checkpoint folder so lineage stays
+    short. The number of rounds is the longest chain, with no cap unless
+    ``max_rounds`` is given.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -34,6 +37,11 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
     ref = list(ref)
     has_ref = reduce(lambda a, b: a & b, [F.col(r).isNotNull() for r in ref])
 
+    starts = nodes if start_filter is None else nodes.filter(start_filter)
+    if start_filter is not None:
+        referenced = nodes.filter(has_ref).select(*[F.col(r).alias(k) for r, k in zip(ref, key)]).distinct()
+        nodes = starts.unionByName(nodes.join(referenced, key, "left_semi")).distinct()
+
     # One row per node: its reference, and whether the referenced node exists.
     node_keys = nodes.select(*[F.col(k).alias(f"__x_{i}") for i, k in enumerate(key)]) \
         .withColumn("__exists", F.lit(True))
@@ -45,8 +53,8 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
         "left",
     ).select(*[f"__c_{i}" for i in range(len(key))], *[f"__n_{i}" for i in range(len(ref))],
              F.coalesce("__exists", F.lit(False)).alias("__exists"))
+    links = links.repartition(*[f"__c_{i}" for i in range(len(key))]).checkpoint(eager=True)
 
-    starts = nodes if start_filter is None else nodes.filter(start_filter)
     cur = [F.col(k) for k in key]
     state = starts.select(
         *[F.col(k).alias(f"__s_{i}") for i, k in enumerate(key)],
