@@ -24,11 +24,10 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
     (stopped at a node already visited).
 
     Only nodes a walk can visit enter the link table: the start nodes and
-    the nodes some other node references. The link table is hash-partitioned
-    on the node key and checkpointed once, so each round shuffles only the
-    still-running walks; finished walks leave the loop, and every round's
-    state is checkpointed to the shared checkpoint folder so lineage stays
-    short. The number of rounds is the longest chain, with no cap unless
+    the nodes some other node references. The link table is checkpointed
+    once, so no round re-runs the plan that produced it; finished walks
+    leave the loop, and every round's state is checkpointed to the shared
+    checkpoint folder so lineage stays short. The number of rounds is the longest chain, with no cap unless
     ``max_rounds`` is given.
     """
     spark = nodes.sparkSession
@@ -53,7 +52,7 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
         "left",
     ).select(*[f"__c_{i}" for i in range(len(key))], *[f"__n_{i}" for i in range(len(ref))],
              F.coalesce("__exists", F.lit(False)).alias("__exists"))
-    links = links.repartition(*[f"__c_{i}" for i in range(len(key))]).checkpoint(eager=True)
+    links = links.checkpoint(eager=True)
 
     cur = [F.col(k) for k in key]
     state = starts.select(
