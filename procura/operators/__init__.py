@@ -5,7 +5,8 @@ from procura.operators.rows import (
     union_or_empty, conform_columns, fill_nulls, add_null_columns, clean_column_names,
     drop_placeholder_columns, cast_columns, booleans_to_strings, filter_codes,
     filter_id_range, exclude_prefixes, collect_sorted_set, collect_sorted_list,
-    new_rows, sum_product, composition_totals, first_key_date,
+    new_rows, sum_product, composition_totals, first_key_date, sorted_distinct, rank_in_group,
+    filter_scope, lookup_text,
 )
 from procura.operators.links import walk_links
 from procura.operators.intervals import count_covering_intervals
@@ -16,6 +17,7 @@ __all__ = [
     "union_or_empty", "conform_columns", "fill_nulls", "add_null_columns", "clean_column_names",
     "drop_placeholder_columns", "cast_columns", "booleans_to_strings", "filter_codes",
     "filter_id_range", "exclude_prefixes", "collect_sorted_set", "collect_sorted_list",
-    "new_rows", "sum_product", "composition_totals", "first_key_date",
+    "new_rows", "sum_product", "composition_totals", "first_key_date", "sorted_distinct",
+    "rank_in_group", "filter_scope", "lookup_text",
     "walk_links", "count_covering_intervals", "convert_currency", "matching_rates",
 ]

@@ -204,3 +204,46 @@ def first_key_date(df: DataFrame, keys: Sequence[str], date_col: str) -> DataFra
     firsts = (df.filter(complete).groupBy(*keys).agg(F.min(date_col).alias("__first")))
     joined = df.join(firsts, list(keys), "left")
     return joined.filter(~complete | (F.col(date_col) == F.col("__first"))).select(*df.columns)
+
+
+# --- ordering, ranking, scoping and text lookups ---------------------------------------
+
+def sorted_distinct(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Distinct rows in a business order (the sort runs last, after the distinct)."""
+    return df.distinct().orderBy(*_cols(order))
+
+
+def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName],
+                  name: str = "rank") -> DataFrame:
+    """Dense rank of each row within its group."""
+    w = Window.partitionBy(*keys).orderBy(*_cols(order))
+    return df.withColumn(name, F.dense_rank().over(w))
+
+
+def filter_scope(df: DataFrame, equals: Mapping[str, object] | None = None,
+                 after: Mapping[str, object] | None = None) -> DataFrame:
+    """Keep rows whose columns equal the given values (one source, language,
+    status or flag) and whose dates lie strictly after the given bounds."""
+    for column, value in (equals or {}).items():
+        df = df.filter(F.col(column) == F.lit(value))
+    for column, bound in (after or {}).items():
+        df = df.filter(F.col(column) > F.lit(bound))
+    return df
+
+
+def lookup_text(fact: DataFrame, texts: DataFrame, keys: Sequence[str], text_columns: Sequence[str],
+                language: str | None = None, language_column: str = "language",
+                latest: str | None = None) -> DataFrame:
+    """Attach descriptions in one language to ``fact`` by ``keys`` (a left join).
+
+    Texts are de-duplicated within their keys (which include the system,
+    so a text shared by two systems stays with each); with ``latest`` only
+    the row with the newest value of that column is kept per key. Keys with
+    several different texts still fan out, as in the source.
+    """
+    rows = texts if language is None else texts.filter(F.col(language_column) == F.lit(language))
+    rows = rows.select(*keys, *text_columns, *([latest] if latest else []))
+    if latest:
+        rows = latest_per_key(rows, keys, [F.col(latest).desc_nulls_last(), *[F.col(c) for c in text_columns]])
+        rows = rows.drop(latest)
+    return fact.join(rows.distinct(), list(keys), "left")

@@ -111,3 +111,28 @@ def test_heavy_hitters_cover_every_material_above_one_percent(spark, sf001):
     got = {r.material: r.approx_share for r in item_jobs.heavy_hitter_materials(po_item).collect()}
     assert {m for m, s in shares.items() if s >= 0.01} <= set(got)
     assert all(shares[m] >= 0.009 and abs(got[m] - shares[m]) <= 0.001 for m in got)
+
+
+def test_lookup_text_keeps_each_systems_text_and_latest(spark):
+    from procura.operators import lookup_text
+    fact = spark.createDataFrame([("EP1", "CC1"), ("EP2", "CC1"), ("EP1", "CC9")], "source string, cost_center string")
+    texts = spark.createDataFrame([
+        ("EP1", "CC1", "E", "Old", dt.date(2020, 1, 1)), ("EP1", "CC1", "E", "New", dt.date(2024, 1, 1)),
+        ("EP2", "CC1", "E", "New", dt.date(2024, 1, 1)), ("EP2", "CC1", "D", "Neu", dt.date(2024, 1, 1))],
+        "source string, cost_center string, language string, text string, valid_to date")
+    got = sorted((tuple(r) for r in lookup_text(fact, texts, ["source", "cost_center"], ["text"], "E",
+                                                latest="valid_to").collect()), key=repr)
+    assert got == sorted([("EP1", "CC1", "New"), ("EP2", "CC1", "New"), ("EP1", "CC9", None)], key=repr)
+
+
+def test_clean_names_rank_and_sorted_distinct(spark):
+    import pytest
+    from procura.operators import clean_column_names, rank_in_group, sorted_distinct
+    df = spark.createDataFrame([("a", 2), ("a", 2), ("a", 1), ("b", 5)], "`Part Nr.` string, `Qty (pc)` int")
+    assert clean_column_names(df).columns == ["part_nr", "qty_pc"]
+    with pytest.raises(ValueError):
+        clean_column_names(spark.createDataFrame([(1, 2)], "`A b` int, `a_B` int"))
+    clean = clean_column_names(df)
+    assert [tuple(r) for r in sorted_distinct(clean, ["part_nr", "qty_pc"]).collect()] == [("a", 1), ("a", 2), ("b", 5)]
+    ranks = sorted(tuple(r) for r in rank_in_group(clean, ["part_nr"], ["qty_pc"]).collect())
+    assert ranks == [("a", 1, 1), ("a", 2, 2), ("a", 2, 2), ("b", 5, 1)]
