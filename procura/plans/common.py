@@ -41,12 +41,23 @@ def unique_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return (df.select(*columns) if columns else df).distinct()
 
 
+def one_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key, for tables whose rows with equal keys are copies.
+
+    Equivalent to a whole-row distinct on such tables, but planned as an
+    aggregation on the key alone, so the result is already partitioned
+    for a join on that key and the join needs no further shuffle.
+    """
+    projected = df.select(*columns) if columns else df
+    return projected.dropDuplicates(list(keys))
+
+
 def headers_of_types(po_header: DataFrame, types: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Unique headers whose document type is one of ``types``."""
-    return unique_rows(po_header.filter(F.col("doc_type").isin(*types)), columns)
+    return one_per_key(po_header.filter(F.col("doc_type").isin(*types)), DOC_KEY, columns)
 
 
 def order_headers(po_header: DataFrame, excluded: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Unique headers of purchase orders: document type set and not an agreement type."""
     keep = F.col("doc_type").isNotNull() & ~F.col("doc_type").isin(*excluded)
-    return unique_rows(po_header.filter(keep), columns)
+    return one_per_key(po_header.filter(keep), DOC_KEY, columns)

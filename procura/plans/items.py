@@ -10,7 +10,7 @@ from procura.functions import (
     pad_code, remove_characters, slug_label, slugify, suffix_code, unit_price, verdict,
 )
 from procura.operators import first_key_date, walk_links
-from procura.plans.common import DOC_KEY, ITEM_KEY, current_items, unique_rows
+from procura.plans.common import DOC_KEY, ITEM_KEY, current_items, one_per_key, unique_rows
 from procura.sources import Tables, write_split
 from procura.sources.schemas import PO_ITEM_COLUMNS
 
@@ -48,7 +48,7 @@ def po_item_version_stats(po_item: DataFrame) -> DataFrame:
 def late_arriving_items(po_item: DataFrame, po_header: DataFrame,
                         cfg: PurchasingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Extracted item rows per system and extraction month, and how many came late."""
-    headers = unique_rows(po_header.filter(F.col("doc_date").isNotNull()),
+    headers = one_per_key(po_header.filter(F.col("doc_date").isNotNull()), DOC_KEY,
                           ["source", "doc_id", "doc_date"])
     rows = po_item.select("source", "doc_id", "extracted_at").join(headers, DOC_KEY, "inner")
     extracted = F.to_date("extracted_at")
@@ -178,7 +178,7 @@ def heavy_hitter_materials(po_item: DataFrame, min_share: float = 0.01) -> DataF
 def material_price_range(po_item: DataFrame, po_header: DataFrame) -> DataFrame:
     """Lowest, highest and average unit price per material and document currency."""
     lines = priced_lines(po_item).filter(F.col("material").isNotNull())
-    headers = unique_rows(po_header, ["source", "doc_id", "currency"])
+    headers = one_per_key(po_header, DOC_KEY, ["source", "doc_id", "currency"])
     joined = lines.select("source", "doc_id", "material", "unit_price").join(headers, DOC_KEY)
     return joined.groupBy("material", "currency").agg(
         F.count(F.lit(1)).alias("lines"), F.min("unit_price").alias("min_unit_price"),
