@@ -32,7 +32,19 @@ def version_path(root: str, version: int) -> str:
 
 def read_version_before(spark: SparkSession, root: str, version: int,
                         schema: StructType) -> DataFrame:
-    """The snapshot with the largest version below ``version`` (empty if none)."""
+    """The snapshot with the largest version below ``version`` (empty if none).
+
+    Micro-batch ids are consecutive, so this is normally ``version - 1`` and
+    is read directly; the folder is listed only when that version is absent.
+    """
+    if version > 0:
+        try:
+            previous = spark.read.schema(schema).parquet(version_path(root, version - 1))
+            previous.limit(0).collect()
+            return previous
+        except Exception as exc:  # fall back to listing the versions
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
     earlier = [v for v in _versions(spark, root) if v < version]
     if not earlier:
         return spark.createDataFrame([], schema)
