@@ -273,24 +273,32 @@ def append_item_batches(po_item: DataFrame, out: str, max_batches: int | None =
     Each batch appends every row whose key matches no row appended before
     (rows repeated within the batch all go in; a row with a null key part
     always goes in). Batches already in the output are skipped, so after a
-    stop the load resumes with the first batch not yet written and never
-    appends a batch twice; the output is never rewritten. Each batch is one
-    Spark write job, committed as a whole. Returns the batch dates written.
+    stop the load resumes with the first batch not yet written; the output
+    is never rewritten.
+
+    All pending batches are resolved in one Spark job: rows whose key the
+    output already holds are dropped with one anti-join, and of the rest
+    each key keeps the rows of its first pending batch. That is exactly what
+    appending the batches one by one would write, without re-reading the
+    output once per batch. The job commits as a whole, so a failure leaves
+    every pending batch for the next run. Returns the batch dates written.
     """
-    from procura.sources.sinks import append_new_keys, last_value
+    from procura.sources.sinks import last_value
 
     spark = po_item.sparkSession
     done = last_value(spark, out, "batch_date")
-    staged = with_batch_date(po_item)
-    written = []
-    for day in batch_dates(po_item):
-        if done is not None and day <= done:
-            continue
-        if max_batches is not None and len(written) >= max_batches:
-            break
-        append_new_keys(staged.filter(F.col("batch_date") == F.lit(day)), out, ITEM_KEY)
-        written.append(day)
-    return written
+    pending = [d for d in batch_dates(po_item) if done is None or d > done]
+    if max_batches is not None:
+        pending = pending[:max_batches]
+    if not pending:
+        return []
+    staged = with_batch_date(po_item).filter(
+        (F.col("batch_date") >= F.lit(pending[0])) & (F.col("batch_date") <= F.lit(pending[-1])))
+    if done is not None:
+        seen = spark.read.parquet(out).select(*ITEM_KEY).dropna().distinct()
+        staged = staged.join(seen, ITEM_KEY, "left_anti")
+    first_key_date(staged, ITEM_KEY, "batch_date").write.mode("append").parquet(out)
+    return pending
 
 
 def upsert_item_extract(extract: DataFrame, root: str, version: int) -> None:

@@ -85,3 +85,14 @@ def test_split_sends_each_row_to_one_route(spark, tmp_path):
     left = {r.id for r in spark.read.parquet(a).collect()}
     right = {r.id for r in spark.read.parquet(b).collect()}
     assert left | right == set(range(10)) and not left & right
+
+
+def test_append_batches_on_the_extract_in_two_runs(spark, sf001, tmp_path):
+    from procura.sources import Tables
+    po_item = Tables(spark, sf001).po_item
+    out = str(tmp_path / "appended")
+    first = append_item_batches(po_item, out, max_batches=100)
+    rest = append_item_batches(po_item, out)
+    assert len(first) == 100 and rest and rest[0] > first[-1]
+    written = spark.read.parquet(out).select(*po_item.columns, "batch_date")
+    assert rows_of(written) == rows_of(po_item_new_keys_append(po_item))
