@@ -197,3 +197,44 @@ def test_single_pass_equals_union_of_groups(contract_scores, spark, sf001):
     for c in controls:
         seen |= {r[0] for r in scored.select(f"{c}_ok").distinct().collect()}
     assert {0, 1, None} <= seen
+
+
+def test_contract_scoring_matches_brute_force(contract_scores):
+    import re
+    from collections import defaultdict
+
+    t, scored = contract_scores
+    # Registry read in plain Python: live when the trimmed status starts with "<n> -" and n > 3.
+    enabled = defaultdict(set)
+    for r in t.control_registry.filter(F.col("dataset") == "contract_agreement").collect():
+        m = re.match(r"^([0-9]+)\s*-", (r.implementation_status or "").strip())
+        if m and int(m.group(1)) > 3:
+            for g in ("clm", "lgt", "sea", "ele", "int", "pwt"):
+                if r[f"bg_{g}"]:
+                    enabled[r.control_name].add(g.upper())
+    rows = scored.select("pk", "bg_name", "material", "material_group", "vendor_id", "plant_code", "doc_type",
+                         "deleted", "incoterms", "valid_from", "valid_to", *[f"{c}_ok" for c in scored_controls(scored)]
+                         ).collect()
+    open_items, groups_of_material = defaultdict(int), defaultdict(set)
+    for r in rows:
+        if r.deleted is None:
+            open_items[(r.material, r.vendor_id, r.plant_code, r.doc_type, r.bg_name)] += 1
+        groups_of_material[(r.material, r.bg_name)].add(r.material_group)
+
+    expected = {
+        "contract_open_item_uniqueness": lambda r: int(
+            open_items[(r.material, r.vendor_id, r.plant_code, r.doc_type, r.bg_name)] <= 1),
+        "contract_material_group_consistency": lambda r: int(
+            r.material is not None and len(groups_of_material[(r.material, r.bg_name)]) == 1),
+        "contract_incoterms_completeness": lambda r: int(r.incoterms != ""),
+        "contract_valid_to_accuracy": lambda r: int(r.valid_to is not None and r.valid_to < dt.date(2100, 12, 31)),
+    }
+    checked = 0
+    for name, rule in expected.items():
+        if f"{name}_ok" not in scored.columns:
+            continue
+        for r in rows:
+            want = rule(r) if r.bg_name in enabled[name] else None
+            assert r[f"{name}_ok"] == want, (name, r.pk)
+            checked += 1
+    assert checked > 0
