@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from procura.config import DEFAULT_CONFIG, PurchasingConfig
 from procura.functions import join_skip_nulls
-from procura.operators import add_null_columns, attach_group_stats, latest_per_key, top_per_group
+from procura.operators import add_null_columns, latest_per_key, null_safe_join, top_per_group
 from procura.plans.contracts import (
-    CONTRACT_ITEM_COLUMNS, contract_items, material_group_stats, with_parent, with_vendor,
+    CONTRACT_ITEM_COLUMNS, contract_items, with_parent, with_vendor,
 )
 from procura.plans.prices import MATERIAL_PRICE_COLUMNS, material_prices, matched_prices
 from procura.quality.assertions import (
@@ -93,9 +93,18 @@ def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame
     """
     located = with_vendor(with_parent(resolve_plant(items, plant)), vendor)
     located = materialize(located.filter(F.col("bg_name").isin(*cfg.business_groups)))
-    located = attach_group_stats(located, ["material", "vendor_id", "plant_code", "doc_type", "bg_name"],
-                                 {"__open_items": F.count_if(F.col("deleted").isNull())})
-    located = material_group_stats(located, ("bg_name",))
+    # Open items per material, vendor, plant and type; material-group spread per
+    # material, rolled up from those groups. Both reach the rows in one join.
+    open_keys = ["material", "vendor_id", "plant_code", "doc_type", "bg_name"]
+    groups = located.groupBy(*open_keys).agg(
+        F.count_if(F.col("deleted").isNull()).alias("__open_items"),
+        F.min("material_group").alias("__g_min"), F.max("material_group").alias("__g_max"),
+        F.count_if(F.col("material_group").isNull()).alias("__g_nulls"), F.count(F.lit(1)).alias("__g_rows"))
+    per_material = groups.groupBy("material", "bg_name").agg(
+        F.min("__g_min").alias("__mg_min"), F.max("__g_max").alias("__mg_max"),
+        F.sum("__g_nulls").alias("__mg_nulls"), F.sum("__g_rows").alias("__rows"))
+    stats = null_safe_join(groups.select(*open_keys, "__open_items"), per_material, ["material", "bg_name"])
+    located = null_safe_join(located, stats, open_keys)
     return located.withColumn("is_obsolete_material", F.lit(None).cast("boolean"))
 
 
