@@ -13,6 +13,9 @@ from procura.functions import (
 from procura.operators import filter_id_range
 
 
+# Texts, codes and amounts in this module are made up for the test.
+
+
 def one_column(spark, values, dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 

@@ -27,6 +27,7 @@ def ts(day, hour=8):
 
 @pytest.fixture
 def extract(spark):
+    # Item rows made up for the test.
     rows = [
         item("EP1", "45", "00010", ts(1)),
         item("EP1", "45", "00010", ts(1)),            # exact repeat on the first day

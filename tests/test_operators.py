@@ -11,6 +11,9 @@ from procura.plans import items as item_jobs
 from procura.sources import Tables
 
 
+# Small rows in this module are made up for the test.
+
+
 def test_walk_links_chain_broken_cycle_and_self_loop(spark):
     nodes = spark.createDataFrame([
         ("S", "a", "b"), ("S", "b", "c"), ("S", "c", None),      # chain to c

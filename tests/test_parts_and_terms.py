@@ -7,6 +7,9 @@ from procura.plans.terms import master_org_terms, supplier_finance_view
 from procura.sources.schemas import PLANT
 
 
+# Parts, programmes, substances and supplier terms below are made up for the test.
+
+
 def test_part_spend_sums_across_programmes(spark):
     program_part = spark.createDataFrame(
         [("PG1", "p1", "000777", "Plant H158", Decimal("1.00"), None, None),

@@ -20,6 +20,7 @@ CI_SCHEMA = ", ".join(f"{c} {CI_TYPES[c]}" for c in CONTRACT_ITEM_COLUMNS)
 GOOD_FROM, GOOD_TO = dt.date(2020, 1, 1), dt.date(2030, 1, 1)
 
 
+# Contract items, plants, vendors and registry rows below are made up for the test.
 def contract_item(pk, **values):
     source, doc_id, item_id = pk.split("|")
     row = dict.fromkeys(CONTRACT_ITEM_COLUMNS)
