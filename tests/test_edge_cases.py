@@ -95,3 +95,40 @@ def test_verdict_null_ok_is_ko_and_null_skip_in_scope(spark):
 def test_live_status_number(spark):
     df = one_column(spark, ["3 - Test", "4 - Live", "10 - Live", " 7 - Live", "4 - live ", "Live", "4", None])
     assert collect(df, live_status_number("v")) == [3, 4, 10, 7, 4, None, None, None]
+
+
+def test_key_part_code_extraction_and_suffix(spark):
+    from procura.functions import extract_code, key_part, suffix_code
+    df = one_column(spark, ["SM1|DE", "SM2", None, "Plant INED", "Plant H158", "ab"])
+    assert collect(df, key_part("v", "|", 1)) == ["SM1", "SM2", None, "Plant INED", "Plant H158", "ab"]
+    assert collect(df, key_part("v", "|", 2)) == ["DE", "", None, "", "", ""]
+    assert collect(df, suffix_code("v", 4, ("INED",))) == ["1|DE", "SM2", None, "", "H158", "ab"]
+    segments = one_column(spark, ["x,SEA,CLM", "nothing", None, "PWT/LGT"])
+    assert collect(segments, extract_code("v", ["CLM", "LGT", "SEA", "ELE", "INT", "PWT", "AFM"])) == [
+        "SEA", "", None, "PWT"]
+
+
+def test_case_casts_booleans_and_placeholders(spark):
+    from procura.functions import standardize_case
+    from procura.operators import booleans_to_strings, cast_columns, drop_placeholder_columns
+    df = spark.createDataFrame([("straße", "nEW yORK", True, "12", "x")],
+                               "name string, city string, flag boolean, n string, untitled_column string")
+    cased = standardize_case(df, upper=["name", "missing"], title=["city"]).first()
+    assert (cased.name, cased.city) == ("STRASSE", "New York")
+    assert booleans_to_strings(df).first().flag == "true"
+    assert cast_columns(df.withColumn("m", F.lit("1.5")), ["n", "m"], "int").select("n", "m").first() == (12, None)
+    assert "untitled_column" not in drop_placeholder_columns(df).columns
+    assert drop_placeholder_columns(df, "absent").columns == df.columns
+
+
+def test_scope_filter_and_unions(spark):
+    from procura.operators import filter_scope, union_aligned, union_or_empty
+    df = spark.createDataFrame([("E", dt.date(2020, 1, 1)), ("E", dt.date(2021, 1, 1)), ("D", dt.date(2022, 1, 1))],
+                               "language string, day date")
+    kept = filter_scope(df, equals={"language": "E"}, after={"day": dt.date(2020, 1, 1)}).collect()
+    assert [r.day for r in kept] == [dt.date(2021, 1, 1)]
+    a = spark.createDataFrame([(1, "x")], "id int, a string")
+    b = spark.createDataFrame([(2, "y")], "id int, b string")
+    assert sorted(tuple(r) for r in union_aligned([a, b]).collect()) == [(1, "x", None), (2, None, "y")]
+    assert union_or_empty(spark, [], a.schema).count() == 0
+    assert union_or_empty(spark, [a, a], a.schema).count() == 2
