@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from procura.__main__ import available_jobs, main
 from procura.plans import contracts, items, prices, vendors
-from procura.sources import AssertionFailed, Tables
+from procura.sources import AssertionFailed
 
 
 def test_price_tables_split_the_matched_prices(spark, sf001, tmp_path):
