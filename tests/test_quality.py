@@ -239,3 +239,31 @@ def test_contract_scoring_matches_brute_force(contract_scores):
             assert r[f"{name}_ok"] == want, (name, r.pk)
             checked += 1
     assert checked > 0
+
+
+def test_price_scoring_matches_brute_force(spark, sf001):
+    import re
+    from collections import defaultdict
+
+    t = Tables(spark, sf001)
+    scored = dq.dq_price_controls_job(spark, sf001).cache()
+    enabled = defaultdict(set)
+    for r in t.control_registry.filter(F.col("dataset") == "material_price").collect():
+        m = re.match(r"^([0-9]+)\s*-", (r.implementation_status or "").strip())
+        if m and int(m.group(1)) > 3:
+            for g in ("clm", "lgt", "sea", "ele", "int", "pwt"):
+                if r[f"bg_{g}"]:
+                    enabled[r.control_name].add(g.upper())
+    rules = {
+        "price_unit_completeness": lambda r: int(r.unit is not None and r.unit != ""),
+        "price_base_unit_completeness": lambda r: int(r.base_unit is not None and r.base_unit != ""),
+        "price_valid_from_accuracy": lambda r: int(r.valid_from is not None
+                                                   and dt.date(1990, 1, 1) < r.valid_from < dt.date(2100, 12, 31)),
+    }
+    rows = scored.collect()
+    assert rows
+    for name, rule in rules.items():
+        for r in rows:
+            want = rule(r) if r.bg_name in enabled[name] else None
+            assert r[f"{name}_ok"] == want, (name, r.pk)
+            assert r[f"{name}_counted"] == (None if want is None else 1)
