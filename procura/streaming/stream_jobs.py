@@ -1,17 +1,19 @@
 """Streaming jobs over the item extract.
 
 * ``po_item_stream_current`` keeps one current row per item while the
-  extract arrives as a stream, in any order and split: each micro-batch
-  is merged into the current-state table (latest ``extracted_at`` wins,
-  so a late older version never replaces a newer one).
+  extract arrives as a stream, in any order and split: the latest version
+  per item is a streaming aggregation held in Spark's state store, and
+  each micro-batch writes the items it changed (a late older version never
+  replaces a newer one).
 * ``daily_spend_stream`` keeps EUR spend per system and document day up
   to date: each micro-batch retracts the contribution of the item
   versions it supersedes and adds that of the new versions, computed with
   the same closed purchase-order plan as the batch table.
 
 Both checkpoint to a folder under the session's ``spark.checkpoint.dir``
-and write their state as versioned snapshots keyed by the batch id, so a
-restart resumes exactly where the last committed batch ended.
+and key their outputs by the batch id (change sets, respectively versioned
+snapshots of the totals), so a restart resumes exactly where the last
+committed batch ended.
 """
 
 from __future__ import annotations
@@ -64,22 +66,39 @@ def run_current_items_stream(spark: SparkSession, source: str, root: str, checkp
                              files_per_batch: int | None = None):
     """Start the stream that maintains the current item table under ``root``.
 
-    Runs until all available input is processed (trigger ``availableNow``);
-    returns the finished query.
+    The latest version per item is a streaming aggregation (the maximum of
+    the row ordered by ``extracted_at`` first), held in Spark's checkpointed
+    state store; each micro-batch emits only the items it touched, and those
+    rows are written as that batch's change set (rewritten whole if the
+    batch is replayed after a restart). A row arriving after a newer version
+    of its item leaves the state unchanged. Runs until all available input
+    is processed (trigger ``availableNow``); returns the finished query.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        state = read_version_before(batch.sparkSession, root, batch_id, PO_ITEM)
-        write_version(merge_items(state, batch), root, batch_id)
+    others = [c for c in PO_ITEM_COLUMNS if c not in ITEM_KEY and c != "extracted_at"]
+    latest = (item_stream(spark, source, files_per_batch)
+              .groupBy(*ITEM_KEY)
+              .agg(F.max(F.struct("extracted_at", *others)).alias("__v")))
 
-    query = (item_stream(spark, source, files_per_batch).writeStream
-             .foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*ITEM_KEY, "__v.*").select(*PO_ITEM_COLUMNS) \
+            .write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+
+    query = (latest.writeStream.outputMode("update")
+             .foreachBatch(write_changes).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def current_items_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, root, PO_ITEM)
+    """The current item table: per item the newest row among the emitted change sets."""
+    try:
+        changes = spark.read.schema(PO_ITEM).parquet(f"{root}/changes")
+    except Exception as exc:  # nothing emitted yet
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], PO_ITEM)
+        raise
+    return current_items(changes.select(*PO_ITEM_COLUMNS))
 
 
 def spend_contributions(items: DataFrame, tables: Tables, cfg: PurchasingConfig) -> DataFrame:
