@@ -10,7 +10,6 @@ loses nor double counts rows. Readers take the largest version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION = "version"
@@ -63,6 +62,3 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write (or rewrite, on replay) one snapshot version."""
     df.write.mode("overwrite").parquet(version_path(root, version))
 
-
-def null_safe_sum(c: str) -> F.Column:
-    return F.sum(F.coalesce(F.col(c), F.lit(0)))
