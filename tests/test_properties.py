@@ -64,3 +64,31 @@ def test_latest_per_key_keeps_the_newest_version(spark, versions):
     for k, v in versions:
         newest[k] = max(newest.get(k, v), v)
     assert got == {k: f"{k}@{v}" for k, v in newest.items()}
+
+
+MONEY = st.decimals(min_value=-10**6, max_value=10**6, places=2, allow_nan=False, allow_infinity=False)
+RATE = st.decimals(min_value=0, max_value=1000, places=6, allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(MONEY, st.sampled_from(["EUR", "USD", "JPY", "TND", None]), st.one_of(st.none(), RATE)),
+                min_size=1, max_size=25))
+def test_money_conversion_and_rescaling_are_exact(spark, rows):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from procura.functions import convert_amount, rescale_currency
+    df = spark.createDataFrame([(i, a, c, r) for i, (a, c, r) in enumerate(rows)],
+                               "i int, amount decimal(18,2), currency string, rate decimal(12,6)")
+    got = {r.i: (r.eur, r.scaled) for r in df.select(
+        "i", convert_amount("amount", "currency", "rate").alias("eur"),
+        rescale_currency("amount", "currency", {"JPY": 0, "KRW": 0, "TND": 3}).alias("scaled")).collect()}
+    factors = {"JPY": Decimal(100), "TND": Decimal("0.1")}
+    for i, (amount, currency, rate) in enumerate(rows):
+        if currency == "EUR":
+            eur = amount
+        elif rate is None:
+            eur = None
+        else:
+            eur = (rate * amount).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        scaled = (amount * factors.get(currency, Decimal(1))).quantize(Decimal("0.001"))
+        assert got[i] == (eur, scaled), (amount, currency, rate)
