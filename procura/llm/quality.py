@@ -134,7 +134,7 @@ def judge_quality(docs: DataFrame, model: bytes, bands: dict[str, Band] = BANDS)
             n_letters, repeated = _per_text(letters, words), _repeated(words)
             n_tokens, in_bytes, in_symbols, entropy = _fertility(words, vocabulary)
             total = np.maximum(n_tokens, 1)
-            measured = (n_letters / total, in_bytes / total, in_symbols / total, entropy)
+            measured = tuple(x.astype(float) for x in (n_letters / total, in_bytes / total, in_symbols / total, entropy))
             failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
             limits = np.where(2 * _per_text(latin, words) >= n_letters, *(np.array(bands[s])[:, None] for s in ("latin", "other")))
             fits = (measured[0] >= limits[0]) & (measured[1] <= limits[1]) & (measured[2] <= limits[2]) & (measured[3] >= limits[3])
