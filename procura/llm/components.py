@@ -38,6 +38,14 @@ def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["node", "component"])
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one component, and no component belongs to another."""
+    roles = edges.select(F.col("node").alias("id"), F.lit(1).alias("inner")) \
+        .union(edges.select("component", F.lit(0)).distinct())
+    return roles.groupBy("id").agg(F.sum("inner").alias("inner"), F.count("*").alias("n")) \
+        .where("inner > 1 or (inner = 1 and n > 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that links to a smaller one, however far away.
 
@@ -45,15 +53,15 @@ def components(links: DataFrame) -> DataFrame:
     that links reach. Nodes that are not returned are their own component.
     Links with a null end, links to oneself and repeated links change nothing.
 
-    Links turn into stars in two steps that repeat until nothing changes: larger
+    Links turn into stars in two steps that repeat until only stars are left: larger
     neighbours of a node, then smaller ones, are tied to the smallest neighbour.
     Both are sums by node joined back, so a node with very many links is split
     like any skewed join, and each round is written to the shared folder.
     """
     a, b = links.columns
     pairs = links.where(F.col(a) != F.col(b)).select(F.col(a).cast("long"), F.col(b).cast("long"))
-    edges, before = stored(pairs.mapInArrow(_thin, "node long, component long"), "links"), None
-    while True:
+    edges = stored(pairs.mapInArrow(_thin, "node long, component long").distinct(), "links")
+    while not _settled(edges):
         both = edges.union(edges.select("component", "node")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("least"))
         larger = both.where("other > node").join(least, "node") \
@@ -61,7 +69,4 @@ def components(links: DataFrame) -> DataFrame:
         lowest = larger.groupBy("node").agg(F.min("other").alias("component"))
         smaller = larger.join(lowest, "node").where("other != component").select(F.col("other").alias("node"), "component")
         edges = stored(smaller.union(lowest).distinct(), "links")
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, component))")).first()
-        if now == before:
-            return edges
-        before = now
+    return edges

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.components import components
@@ -22,6 +22,8 @@ from procura.llm.storage import stored
 from procura.llm.words import in_steps, split_words, window_hashes, word_hashes
 
 REGISTERS, BAND = 128, 4
+# Documents of one side that a task compares at once.
+BLOCK = 500
 BASE, RATE, TOP = 1.001, 20.0, 65_534
 # Two documents at the threshold share no band with a chance of (1 - 0.75**4)**32 = 5e-6.
 _random = np.random.default_rng(20)
@@ -123,6 +125,65 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         .mapInArrow(confirm, "a long, b long")
 
 
+def _links_between_groups(crowded: DataFrame, groups: DataFrame, sketched: DataFrame, texts: DataFrame, size: int,
+                          percent: int, least: float) -> DataFrame:
+    """Links between members of shared buckets that are still in different groups.
+
+    Groups that meet in buckets form a neighbourhood. Members outside its largest
+    group are compared with all others of other groups, in blocks: a task sees at
+    most ``BLOCK`` documents of either side and returns links, not pairs. The
+    likeliest partners come first, and two groups are done once they are linked.
+    """
+    grouped = crowded.select("bucket", F.col("b").alias("doc_id")) \
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("in_group"))
+    apart = grouped.groupBy("bucket").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")) \
+        .where("low < high").select("bucket", "low")
+    apart = stored(grouped.join(apart, "bucket"), "apart")
+    near = components(apart.select("in_group", "low").distinct()).withColumnRenamed("node", "in_group")
+    members = apart.select("doc_id", "in_group").distinct().join(near, "in_group", "left") \
+        .select("doc_id", "in_group", F.coalesce("component", "in_group").alias("near"))
+    members = stored(members, "neighbourhoods")
+    sizes = members.groupBy("near", "in_group").count().groupBy("near").agg(
+        F.max_by("in_group", F.struct("count", "in_group")).alias("largest"), F.sum("count").alias("all"),
+        F.max("count").alias("most"))
+    sizes = sizes.select("near", "largest", F.ceil(F.col("all") / BLOCK).alias("blocks"),
+                         F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("outer_blocks"))
+    placed = members.join(sizes, "near").withColumn("outer", F.col("in_group") != F.col("largest")) \
+        .join(sketched, "doc_id").join(texts.select("doc_id", "text"), "doc_id")
+
+    def dealt(rows: DataFrame, outer: bool) -> DataFrame:
+        """Each row in its own block of one side, for every block of the other."""
+        own, other = ("outer_blocks", "blocks") if outer else ("blocks", "outer_blocks")
+        return rows.select("near", "doc_id", "in_group", F.lit(outer).alias("outer"), "n_shingles", "sketch", "text",
+                           F.pmod(F.xxhash64("doc_id"), own).alias("own"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias("other")) \
+            .withColumns({"block": F.col("other" if outer else "own"), "outer_block": F.col("own" if outer else "other")}) \
+            .drop("own", "other")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, group, counts, outer = (table.column(c).to_numpy() for c in ("doc_id", "in_group", "n_shingles", "outer"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u2").reshape(-1, REGISTERS)
+        sets = shingle_sets(table.column("text").combine_chunks(), size)
+        group, inner, found = group.copy(), np.flatnonzero(~outer), []
+        for n in np.flatnonzero(outer).tolist():
+            left = inner[group[inner] != group[n]]
+            similar = estimate(sketch[left], sketch[n:n + 1], counts[left].astype(float), np.full(len(left), float(counts[n])))
+            left, step = left[np.argsort(-similar, kind="stable")][:int((similar >= least).sum())], 8
+            while len(left):
+                for m in left[:step].tolist():
+                    shared = len(np.intersect1d(sets[n], sets[m], assume_unique=True))
+                    if group[m] != group[n] and 100 * shared >= percent * (counts[n] + counts[m] - shared):
+                        found.append((ids[n], ids[m]))
+                        group[group == group[m]] = group[n]
+                left, step = left[step:], 8 * step
+                left = left[group[left] != group[n]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    both = dealt(placed, False).union(dealt(placed.where("outer"), True))
+    return both.groupBy("near", "block", "outer_block").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``: groups of documents linked by similar shingle sets.
 
@@ -133,9 +194,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFr
     group and kept; repeated rows belong together.
 
     Equal sets become one class first. In each bucket of a band, all members
-    are compared with the smallest; only members that this leaves in different
-    groups are compared with each other, so a large group of copies costs a
-    comparison per member and band.
+    are compared with the smallest, so a large group of copies costs a
+    comparison per member and band. Members that this leaves in different groups
+    are then compared in blocks.
     """
     sketched = stored(sketches(docs, size), "sketches")
     of_set = ["n_shingles", "set_a", "set_b"]
@@ -160,20 +221,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFr
     links = stored(_confirmed(pairs, texts, size, percent), "confirmed")
     groups = components(links)
 
-    def group(node: Column | str) -> Column:
-        return F.coalesce("component", node)
-
-    grouped = crowded.join(groups.withColumnRenamed("node", "b"), "b", "left").select(
-        "bucket", "b", group("b").alias("in_group"))
-    apart = grouped.groupBy("bucket").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")) \
-        .where("low < high").select("bucket")
-    apart = stored(grouped.join(apart, "bucket", "left_semi"), "apart")
-    other = apart.select("bucket", F.col("b").alias("a"), F.col("in_group").alias("group_a"))
-    rest = apart.join(other, "bucket").where("group_a < in_group") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    tested = crowded.where("a != b").select("a", "b").distinct()
-    rest = _likely(rest.join(tested, ["a", "b"], "left_anti"), distinct, least)
-    more = stored(_confirmed(rest, texts, size, percent), "confirmed")
+    more = stored(_links_between_groups(crowded, groups, distinct, texts, size, percent, least), "confirmed")
     groups = components(links.union(more))
 
     return members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
