@@ -60,8 +60,6 @@ class PurchasingConfig:
     # Labels of the contract status.
     active_label: str = "Active"
     inactive_label: str = "Pasive"
-    # Business groups the control registry can switch controls on for.
-    business_groups: tuple[str, ...] = ("CLM", "LGT", "SEA", "ELE", "INT", "PWT")
     # Minimum status number of a live control.
     live_status_above: int = 3
 

@@ -12,7 +12,7 @@ from procura.session import checkpoint_dir
 
 
 def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
-               start_filter=None, max_rounds: int | None = None) -> DataFrame:
+               start_filter=None) -> DataFrame:
     """Walk from every node along its reference until the chain ends.
 
     ``nodes`` has one row per node key; ``ref`` names columns holding the key
@@ -27,8 +27,8 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
     the nodes some other node references. The link table is checkpointed
     once, so no round re-runs the plan that produced it; finished walks
     leave the loop, and every round's state is checkpointed to the shared
-    checkpoint folder so lineage stays short. The number of rounds is the longest chain, with no cap unless
-    ``max_rounds`` is given.
+    checkpoint folder so lineage stays short. The number of rounds is
+    the longest chain.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -63,7 +63,6 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
     )
 
     finished: list[DataFrame] = []
-    rounds = 0
     while True:
         step = state.join(links, [f"__c_{i}" for i in range(len(key))], "left")
         next_struct = F.struct(*[F.col(f"__n_{i}").alias(f"k{i}") for i in range(len(key))])
@@ -82,8 +81,7 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
             F.array_append("__visited", next_struct).alias("__visited"),
             (F.col("steps") + 1).alias("steps"),
         )
-        rounds += 1
-        if state.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if state.isEmpty():
             break
 
     result = reduce(lambda a, b: a.unionByName(b), finished)

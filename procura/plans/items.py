@@ -257,47 +257,36 @@ def exchange_rate_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
 
 # --- incremental loads -------------------------------------------------------------------
 
-def batch_dates(po_item: DataFrame) -> list:
-    """The load batches of an extract: its distinct UTC extraction dates, oldest first.
-
-    One value per calendar day, so the list is bounded by the calendar,
-    not by the data volume.
-    """
-    rows = with_batch_date(po_item).select("batch_date").distinct().orderBy("batch_date").collect()
-    return [r["batch_date"] for r in rows]
-
-
 def append_item_batches(po_item: DataFrame, out: str, max_batches: int | None = None) -> list:
     """Append-only load of new item keys, one batch per extraction date.
 
     Each batch appends every row whose key matches no row appended before
-    (rows repeated within the batch all go in; a row with a null key part
-    always goes in). Batches already in the output are skipped, so after a
-    stop the load resumes with the first batch not yet written; the output
-    is never rewritten.
-
-    All pending batches are resolved in one Spark job: rows whose key the
-    output already holds are dropped with one anti-join, and of the rest
-    each key keeps the rows of its first pending batch. That is exactly what
-    appending the batches one by one would write, without re-reading the
-    output once per batch. The job commits as a whole, so a failure leaves
-    every pending batch for the next run. Returns the batch dates written.
+    (rows repeated within the batch all go in). What is new is decided by key,
+    never by date, so rows that arrive late for a day already loaded, or from
+    another system, still go in. A row with a null key part is new unless the
+    output holds the very same row. Running a load again adds nothing, and a
+    load that broke off is completed by the next: rows of one key are written
+    together, so the output has all of a key's rows or none.
+
+    All pending batches are resolved in one Spark job: of the new rows, each key
+    keeps those of its first pending batch. That is exactly what appending the
+    batches one by one would write. Returns the batch dates written, at most
+    ``max_batches`` of them, oldest first; there is one for each calendar day.
     """
-    from procura.sources.sinks import last_value
-
-    spark = po_item.sparkSession
-    done = last_value(spark, out, "batch_date")
-    pending = [d for d in batch_dates(po_item) if done is None or d > done]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if not pending:
-        return []
-    staged = with_batch_date(po_item).filter(
-        (F.col("batch_date") >= F.lit(pending[0])) & (F.col("batch_date") <= F.lit(pending[-1])))
-    if done is not None:
-        seen = spark.read.parquet(out).select(*ITEM_KEY).dropna().distinct()
-        staged = staged.join(seen, ITEM_KEY, "left_anti")
-    first_key_date(staged, ITEM_KEY, "batch_date").write.mode("append").parquet(out)
+    from procura.sources.sinks import read_if_exists
+
+    new = with_batch_date(po_item)
+    written = read_if_exists(po_item.sparkSession, out)
+    if written is not None:
+        row = F.when(F.greatest(*[F.col(k).isNull() for k in ITEM_KEY]), F.xxhash64(*po_item.columns))
+        seen = written.select(*ITEM_KEY).dropna().distinct()
+        seen_rows = written.select(row.alias("__row")).dropna().distinct()
+        new = new.join(seen, ITEM_KEY, "left_anti").withColumn("__row", row) \
+            .join(seen_rows, "__row", "left_anti").drop("__row")
+    pending = [r["batch_date"] for r in new.select("batch_date").distinct().orderBy("batch_date").collect()][:max_batches]
+    if pending:
+        first_key_date(new.filter(F.col("batch_date") <= F.lit(pending[-1])), ITEM_KEY, "batch_date") \
+            .repartition(*ITEM_KEY).write.mode("append").parquet(out)
     return pending
 
 

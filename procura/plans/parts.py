@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from procura.functions import slugify, suffix_code
 from procura.operators import fill_nulls, latest_per_key, sum_product
-from procura.plans.common import unique_rows
 
 SUMMED = ["yearly_volume", "lifetime_volume", "lifetime_spend", "lifetime_spend_eur", "unit_price",
           "net_weight", "gross_weight", "lifetime_years"]
@@ -52,29 +51,27 @@ def part_substances(composition: DataFrame, part_link: DataFrame, substance: Dat
                     part_text: DataFrame) -> DataFrame:
     """Share and weight of each named substance in each part.
 
-    Composition rows are joined to distinct part links on
-    ``id = <module>-<node>``, to slug-normalised substance names, and to
-    distinct part texts (the description where the article name is null).
-    Per purchase reference, substance, business group, node, module, part,
-    substance node and text the shares are summed and multiplied by one
-    (the smallest) measured weight; numeric nulls become 0. The weight is
-    share × weight with no division by 100, so the share is a fraction.
+    Composition records say how much of a substance is in a node of a module,
+    so they are summed there first; only the sums meet the parts built from
+    that node, their texts (the description where there is no article name) and
+    the substance's names. A substance without a name keeps the bare prefix.
+    The share is a fraction: weight is share times the smallest measured weight.
+    Missing numbers count as 0.
     """
-    links = unique_rows(part_link, ["part_or_item_number", "node_id", "module_id", "bg",
-                                    "purchase_reference_key"]) \
-        .withColumn("__link_id", F.concat(F.col("module_id"), F.lit("-"), F.col("node_id")))
-    names = unique_rows(substance.select(F.col("node_id").alias("substance_node_id"),
-                                         slugify("synonym").alias("substance_slug")))
-    texts = unique_rows(part_text.select(
-        "module_id", "node_id", "part_or_item_number",
-        F.when(F.col("article_name").isNull(), F.col("description")).alias("part_text")))
-    rows = (composition.join(links, composition["id"] == links["__link_id"], "left")
-            .join(names, "substance_node_id", "left")
-            .join(texts, ["module_id", "node_id", "part_or_item_number"], "left")
-            .withColumn("substance", F.concat_ws("_", F.lit("part_substance"), F.col("substance_slug"))))
-    keys = ["purchase_reference_key", "substance", "bg", "node_id", "module_id", "part_or_item_number",
-            "substance_node_id", "part_text"]
-    totals = rows.groupBy(*keys).agg(F.sum("substance_percentage").alias("substance_share"),
-                                     F.min("measured_weight").alias("measured_weight"))
-    totals = totals.withColumn("substance_weight", F.col("substance_share") * F.col("measured_weight"))
-    return fill_nulls(totals, numeric_value=0)
+    in_node = composition.groupBy("id", "substance_node_id").agg(
+        F.sum("substance_percentage").alias("substance_share"), F.min("measured_weight").alias("measured_weight")) \
+        .withColumn("substance_weight", F.col("substance_share") * F.col("measured_weight"))
+
+    text = F.when(F.col("article_name").isNull(), F.col("description")).alias("part_text")
+    place = ["module_id", "node_id", "part_or_item_number"]
+    parts = part_link.select("purchase_reference_key", "bg", *place).distinct() \
+        .join(part_text.select(*place, text).distinct(), place, "left") \
+        .withColumn("id", F.concat_ws("-", "module_id", "node_id"))
+
+    names = substance.where("synonym is not null").select(
+        F.col("node_id").alias("substance_node_id"), slugify("synonym").alias("name")).distinct()
+    named = in_node.join(names, "substance_node_id", "left").join(parts, "id", "left")
+    return fill_nulls(named.select(
+        "purchase_reference_key", F.concat_ws("_", F.lit("part_substance"), "name").alias("substance"), "bg", "node_id",
+        "module_id", "part_or_item_number", "substance_node_id", "part_text", "substance_share", "measured_weight",
+        "substance_weight"), numeric_value=0)

@@ -8,6 +8,7 @@ projection over the data.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from procura.plans.prices import MATERIAL_PRICE_COLUMNS, material_prices, matche
 from procura.quality.assertions import (
     assertion_report, expect_equals, expect_in, expect_non_null, expect_primary_key,
 )
-from procura.quality.registry import issue_catalog, live_for_dataset
+from procura.quality.registry import business_groups, issue_catalog, live_for_dataset
 from procura.quality.rules import contract_rules, price_rules, supplier_rules, taxonomy_rules
 from procura.quality.scoring import apply_controls, control_counts, remediation_rows, scored_controls
 from procura.session import checkpoint_dir
@@ -41,8 +42,8 @@ DIMENSIONS = ("CONSISTENCY", "COMPLETENESS", "ACCURACY", "CONFORMITY", "UNIQUENE
 
 def resolve_plant(df: DataFrame, plant: DataFrame, attributes: tuple[str, ...] = (
         "plant_name", "bg_name", "division_name", "subdivision_name", "bau_short_name", "bau_activity"),
-        ) -> DataFrame:
-    """Attach plant attributes by plant code; rows with an unknown plant drop out.
+        how: str = "inner") -> DataFrame:
+    """Attach plant attributes by plant code; rows with an unknown plant drop out, or stay if ``how`` is ``left``.
 
     A plant code held by several systems resolves to the row of the row's
     own system, else to the row of the smallest system, so every row keeps
@@ -52,7 +53,7 @@ def resolve_plant(df: DataFrame, plant: DataFrame, attributes: tuple[str, ...] =
         "plant_code", *[F.col(a).alias(f"__d_{a}") for a in attributes])
     own = plant.select(F.col("plant_code").alias("__o_code"), F.col("source").alias("__o_source"),
                        F.lit(True).alias("__o_found"), *[F.col(a).alias(f"__o_{a}") for a in attributes])
-    located = df.join(F.broadcast(default), "plant_code", "inner")
+    located = df.join(F.broadcast(default), "plant_code", how)
     located = located.join(F.broadcast(own), (located["plant_code"] == own["__o_code"])
                            & (located["source"] == own["__o_source"]), "left")
     chosen = {a: F.when(F.col("__o_found"), F.col(f"__o_{a}")).otherwise(F.col(f"__d_{a}"))
@@ -61,6 +62,16 @@ def resolve_plant(df: DataFrame, plant: DataFrame, attributes: tuple[str, ...] =
     return located.withColumns(chosen).drop(*helpers)
 
 
+def outside_groups(df: DataFrame, plant: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows that no control applies to: their plant is unknown or its business group has no switch."""
+    return resolve_plant(df, plant, how="left").filter(~F.coalesce(F.col("bg_name").isin(*groups), F.lit(False)))
+
+
+def inside_groups(scored: DataFrame, registry: DataFrame) -> DataFrame:
+    """Scored rows of business groups that have a switch."""
+    return scored.filter(F.col("bg_name").isin(*business_groups(registry)))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
@@ -82,8 +93,7 @@ def _verdict_columns(df: DataFrame) -> list[str]:
 
 # --- contracts -------------------------------------------------------------------------
 
-def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame,
-                           cfg: PurchasingConfig = DEFAULT_CONFIG) -> DataFrame:
+def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame, groups: list[str]) -> DataFrame:
     """Contract items with plant, parent item, vendor and group statistics.
 
     Parents are drawn from the plant-located items. Rows of business groups
@@ -92,7 +102,7 @@ def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame
     its own.
     """
     located = with_vendor(with_parent(resolve_plant(items, plant)), vendor)
-    located = materialize(located.filter(F.col("bg_name").isin(*cfg.business_groups)))
+    located = materialize(located.filter(F.col("bg_name").isin(*groups)))
     # Open items per material, vendor, plant and type; material-group spread per
     # material, rolled up from those groups. Both reach the rows in one join.
     open_keys = ["material", "vendor_id", "plant_code", "doc_type", "bg_name"]
@@ -111,13 +121,19 @@ def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame
 def dq_contract_controls(items: DataFrame, registry: DataFrame, plant: DataFrame, vendor: DataFrame,
                          run_at: dt.datetime | None = None,
                          cfg: PurchasingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Contract items scored against the live contract controls per business group."""
-    prepared = contract_scoring_input(items, plant, vendor, cfg)
+    """Contract items scored against the live contract controls per business group.
+
+    Every item has a row; items that no control applies to have null verdicts.
+    """
+    groups = business_groups(registry)
+    prepared = contract_scoring_input(items, plant, vendor, groups)
     live = live_for_dataset(registry, CONTRACT_DATASET, by_group=True, cfg=cfg)
     scored = apply_controls(prepared, live, contract_rules(cfg), "bg_name", run_at)
     item_columns = [c if c != "source" else F.col("source").alias("source_system")
                     for c in CONTRACT_ITEM_COLUMNS if c != "plant_code"]
-    return scored.select(*item_columns, *ORG_COLUMNS, *_verdict_columns(scored), "control_run_at")
+    rest = apply_controls(outside_groups(items, plant, groups), [], {}, run_at=run_at)
+    return scored.select(*item_columns, *ORG_COLUMNS, *_verdict_columns(scored), "control_run_at").unionByName(
+        rest.select(*item_columns, *ORG_COLUMNS, "control_run_at"), allowMissingColumns=True)
 
 
 def dq_contract_remediation(scored: DataFrame, registry: DataFrame,
@@ -138,14 +154,16 @@ def price_key() -> F.Column:
 def dq_price_controls(prices: DataFrame, registry: DataFrame, plant: DataFrame,
                       run_at: dt.datetime | None = None,
                       cfg: PurchasingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Material prices, located at their plant, scored per business group."""
-    keyed = prices.withColumn("pk", price_key())
-    located = resolve_plant(keyed, plant).filter(F.col("bg_name").isin(*cfg.business_groups))
+    """Material prices, located at their plant, scored per business group; others have null verdicts."""
+    keyed, groups = prices.withColumn("pk", price_key()), business_groups(registry)
+    located = resolve_plant(keyed, plant).filter(F.col("bg_name").isin(*groups))
     live = live_for_dataset(registry, PRICE_DATASET, by_group=True, cfg=cfg)
     scored = apply_controls(located, live, price_rules(cfg), "bg_name", run_at)
     price_columns = [c if c != "source" else F.col("source").alias("source_system")
                      for c in MATERIAL_PRICE_COLUMNS if c != "plant_code"]
-    return scored.select("pk", *price_columns, *ORG_COLUMNS, *_verdict_columns(scored), "control_run_at")
+    rest = apply_controls(outside_groups(keyed, plant, groups), [], {}, run_at=run_at)
+    return scored.select("pk", *price_columns, *ORG_COLUMNS, *_verdict_columns(scored), "control_run_at").unionByName(
+        rest.select("pk", *price_columns, *ORG_COLUMNS, "control_run_at"), allowMissingColumns=True)
 
 
 def dq_price_remediation(scored: DataFrame, registry: DataFrame,
@@ -192,11 +210,11 @@ def dq_taxonomy_remediation(scored: DataFrame, registry: DataFrame,
 
 # --- assertions on the outputs ---------------------------------------------------------
 
-def scored_assertions(scored: DataFrame, key: str = "pk") -> DataFrame:
-    """Build assertions on a scored table: unique key and required plant attributes."""
+def scored_assertions(scored: DataFrame, key: str = "pk", required: Sequence[str] = ()) -> DataFrame:
+    """Build assertions on a scored table: unique key and columns that must be set."""
     return assertion_report(
         expect_primary_key(scored, [key]),
-        expect_non_null(scored, ["plant_code", "plant_name", "bg_name", "division_name", "subdivision_name"]))
+        expect_non_null(scored, [key, *required]))
 
 
 def remediation_assertions(issues: DataFrame, dataset: str) -> DataFrame:
@@ -221,7 +239,8 @@ def dq_contract_remediation_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dq_contract_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return control_counts(dq_contract_controls_job(spark, base))
+    scored = dq_contract_controls_job(spark, base)
+    return control_counts(inside_groups(scored, Tables(spark, base).control_registry))
 
 
 def dq_price_controls_job(spark: SparkSession, base: str) -> DataFrame:
@@ -236,12 +255,13 @@ def dq_price_remediation_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dq_price_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return control_counts(dq_price_controls_job(spark, base))
+    scored = dq_price_controls_job(spark, base)
+    return control_counts(inside_groups(scored, Tables(spark, base).control_registry))
 
 
-def write_scored(scored: DataFrame, out: str, key: str = "pk") -> None:
-    """Write a scored table once its key is unique and its plant attributes are set."""
-    write_snapshot(scored, out, checks=[lambda df: scored_assertions(df, key)])
+def write_scored(scored: DataFrame, out: str, key: str = "pk", required: Sequence[str] = ()) -> None:
+    """Write a scored table once its key is unique and the required columns are set."""
+    write_snapshot(scored, out, checks=[lambda df: scored_assertions(df, key, required)])
 
 
 def write_remediation(issues: DataFrame, out: str, dataset: str) -> None:

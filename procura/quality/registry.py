@@ -23,6 +23,11 @@ def switch_columns(registry: DataFrame) -> list[str]:
     return [c for c in registry.columns if c.startswith(SWITCH_PREFIX)]
 
 
+def business_groups(registry: DataFrame) -> list[str]:
+    """Business groups that the registry has a switch for."""
+    return [c.removeprefix(SWITCH_PREFIX).upper() for c in switch_columns(registry)]
+
+
 def dimension_of(control_name: F.Column) -> F.Column:
     """The DQ dimension of a control: the last '_'-separated word of its name, upper-cased."""
     return F.upper(F.element_at(F.split(control_name, "_"), -1))

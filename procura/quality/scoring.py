@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -55,7 +56,7 @@ def apply_controls(df: DataFrame, live: Sequence[LiveControl], rules: Mapping[st
     """Add verdict and counted columns for each live control that has a rule.
 
     A live control without a rule for this dataset (a registry entry for a
-    control of another dataset) is skipped, or raises when ``strict``.
+    control of another dataset) is named in a warning, or raises when ``strict``.
     ``run_at`` stamps the run (default: the current timestamp).
     """
     columns: list[Column] = []
@@ -64,6 +65,7 @@ def apply_controls(df: DataFrame, live: Sequence[LiveControl], rules: Mapping[st
         if rule is None:
             if strict:
                 raise KeyError(f"no rule named {control.name!r}")
+            warnings.warn(f"live control {control.name!r} has no rule for this dataset and is not scored", stacklevel=2)
             continue
         v = verdict(rule.ok, rule.skip)
         if group_column is not None and control.groups is not None:

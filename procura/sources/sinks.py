@@ -11,10 +11,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from procura.session import checkpoint_dir
 
 
 class AssertionFailed(RuntimeError):
@@ -41,11 +43,20 @@ def run_assertions(df: DataFrame, checks: Sequence[Check]) -> dict[str, int]:
 
 def write_snapshot(df: DataFrame, path: str, checks: Sequence[Check] = (),
                    partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df`` once every check passes."""
-    failures = run_assertions(df, checks)
+    """Replace the table at ``path`` with ``df`` once every check passes.
+
+    The rows are first written to the shared checkpoint folder. The checks read
+    them there, and the same rows replace the table, so a plan that fails or
+    gives other rows on a second run does not reach it.
+    """
+    spark = df.sparkSession
+    staged_path = f"{checkpoint_dir(spark).rstrip('/')}/snapshot-{uuid4().hex}"
+    df.write.parquet(staged_path)
+    staged = spark.read.schema(df.schema).parquet(staged_path)
+    failures = run_assertions(staged, checks)
     if failures:
         raise AssertionFailed(failures)
-    writer = df.write.mode("overwrite")
+    writer = staged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -72,7 +83,8 @@ def write_split(df: DataFrame, routes: Mapping[str, Column],
         cached.unpersist()
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet."""
     try:
         return spark.read.parquet(path)
     except Exception as exc:  # a missing output counts as empty
@@ -89,18 +101,10 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     part never matches, so it is always appended. A missing table counts
     as empty.
     """
-    previous = _read_if_exists(df.sparkSession, path)
+    previous = read_if_exists(df.sparkSession, path)
     new_rows = df
     if previous is not None:
         seen = previous.select(*keys).dropna().distinct()
         new_rows = df.join(seen, list(keys), "left_anti")
     new_rows = new_rows.select(*df.columns)
     new_rows.write.mode("append").parquet(path)
-
-
-def last_value(spark: SparkSession, path: str, column: str):
-    """Largest value of ``column`` in the table at ``path``, or None if absent or empty."""
-    previous = _read_if_exists(spark, path)
-    if previous is None:
-        return None
-    return previous.agg(F.max(column)).first()[0]

@@ -97,3 +97,29 @@ def test_append_batches_on_the_extract_in_two_runs(spark, sf001, tmp_path):
     assert len(first) == 100 and rest and rest[0] > first[-1]
     written = spark.read.parquet(out).select(*po_item.columns, "batch_date")
     assert rows_of(written) == rows_of(po_item_new_keys_append(po_item))
+
+
+def test_late_rows_of_loaded_days_still_arrive(spark, tmp_path):
+    # Item rows made up for the test.
+    out = str(tmp_path / "late")
+    first = [item("EP1", "45", "00010", ts(5)), item("EP1", None, "00010", ts(5))]
+    late = [item("EP1", "46", "00010", ts(5, 15)), item("EQ3", "45", "00010", ts(4)), item("EP1", "45", "00010", ts(6), "L")]
+    assert append_item_batches(spark.createDataFrame(first, PO_ITEM), out) == [dt.date(2024, 1, 5)]
+    both = spark.createDataFrame(first + late, PO_ITEM)
+    assert append_item_batches(both, out) == [dt.date(2024, 1, 4), dt.date(2024, 1, 5)]
+    assert append_item_batches(both, out) == []
+    keys = [(r.source, r.doc_id) for r in spark.read.parquet(out).collect()]
+    assert sorted(keys, key=str) == sorted([("EP1", "45"), ("EP1", None), ("EP1", "46"), ("EQ3", "45")], key=str)
+
+
+def test_snapshot_writes_the_rows_it_checked(spark, tmp_path):
+    path = str(tmp_path / "snapshot")
+    write_snapshot(spark.range(3), path)
+    broken = spark.range(5).withColumn("id", F.expr("if(id = 4, raise_error('made up for the test'), id)").cast("long"))
+    with pytest.raises(Exception, match="made up for the test"):
+        write_snapshot(broken, path)
+    assert spark.read.parquet(path).count() == 3
+    random_rows = spark.range(1000).select(F.floor(F.rand() * 1e12).alias("id"))
+    seen = []
+    write_snapshot(random_rows, path, checks=[lambda df: seen.append({r.id for r in df.collect()}) or expect_primary_key(df, ["id"])])
+    assert {r.id for r in spark.read.parquet(path).collect()} == seen[0]

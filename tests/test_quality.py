@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from procura.plans.contracts import CONTRACT_ITEM_COLUMNS, contract_items
 from procura.quality import jobs as dq
-from procura.quality.registry import LiveControl, live_for_dataset
+from procura.quality.registry import LiveControl, business_groups, live_for_dataset
 from procura.quality.rules import contract_rules, supplier_rules
 from procura.quality.scoring import apply_controls, control_counts, scored_controls
 from procura.sources import Tables
@@ -83,7 +83,7 @@ def test_contract_rules_on_edge_rows(spark, plants, vendors):
         # intercompany: deleted item out of scope, unknown vendor KO
         contract_item("EP1|F|10", deleted="X"),
         contract_item("EP1|F|20", vendor_id="V9"),
-        # rows of a business group without a switch drop out
+        # rows of a business group without a switch have no verdict
         contract_item("EP1|G|10", plant_code="P3"),
     ]
     s = score_contracts(spark, rows, plants, vendors)
@@ -107,7 +107,7 @@ def test_contract_rules_on_edge_rows(spark, plants, vendors):
     assert ok("EP1|F|20", "intercompany_consistency") == 0
     assert ok("EP1|A|10", "intercompany_consistency") == 1
     assert ok("EP1|E|20", "production_plant_consistency") == 0     # activity text is case-sensitive
-    assert "EP1|G|10" not in s
+    assert ok("EP1|G|10", "incoterms_completeness") is None
 
 
 def test_group_switch_turns_a_control_off_for_that_group(spark, plants, vendors):
@@ -179,7 +179,8 @@ def test_issues_equal_ko_verdicts_and_counts_add_up(contract_scores):
 
 def test_single_pass_equals_union_of_groups(contract_scores, spark, sf001):
     t, scored = contract_scores
-    prepared = dq.contract_scoring_input(contract_items(t.po_header, t.po_item), t.plant, t.vendor)
+    prepared = dq.contract_scoring_input(contract_items(t.po_header, t.po_item), t.plant, t.vendor, business_groups(t.control_registry))
+    scored = dq.inside_groups(scored, t.control_registry)
     live = live_for_dataset(t.control_registry, "contract_agreement", by_group=True)
     rules = contract_rules()
     parts = []
@@ -267,3 +268,15 @@ def test_price_scoring_matches_brute_force(spark, sf001):
             want = rule(r) if r.bg_name in enabled[name] else None
             assert r[f"{name}_ok"] == want, (name, r.pk)
             assert r[f"{name}_counted"] == (None if want is None else 1)
+
+
+def test_every_contract_item_has_a_row_and_new_groups_are_scored(spark, odd):
+    tables = Tables(spark, odd)
+    items = contract_items(tables.po_header, tables.po_item)
+    registry = tables.control_registry
+    scored = dq.dq_contract_controls(items, registry, tables.plant, tables.vendor)
+    assert scored.count() == items.count()
+    verdicts = [c for c in scored.columns if c.endswith("_ok")]
+    with_afm = dq.dq_contract_controls(items, registry.withColumn("bg_afm", F.lit(True)), tables.plant, tables.vendor)
+    scored_afm = F.col("bg_name").eqNullSafe("AFM") & F.greatest(*[F.col(c).isNotNull() for c in verdicts])
+    assert scored.filter(scored_afm).count() == 0 < with_afm.filter(scored_afm).count() == with_afm.filter("bg_name = 'AFM'").count()
