@@ -166,7 +166,7 @@ def _shared_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, text)``: the article of each page, one block a line.
+    """``(page_id, url, text)``: the article of each page, with an empty line between blocks.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; the whole page is read. If
     it marks an article, that is its text. Otherwise the text is every block
@@ -201,7 +201,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                 lines = text_lines(html)
                 around, gone = [line for line, inside in lines if not inside], set(gone or ())
                 kept = [line for line, inside in lines if inside] or [x for n, x in enumerate(around) if n not in gone]
-                texts.append("\n".join(kept))
+                texts.append("\n\n".join(kept))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 

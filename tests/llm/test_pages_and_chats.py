@@ -28,7 +28,7 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     rows = [(1, "http://a.b/x/1", frame.format("first")), (2, "http://a.b/x/2", frame.format("second")),
             (3, "http://c.d/", frame.format("alone")), (4, None, None)]
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {1: "first", 2: "second", 3: "Menu of the site\nalone\nAll rights", 4: ""}
+    assert found == {1: "first", 2: "second", 3: "Menu of the site\n\nalone\n\nAll rights", 4: ""}
 
 
 def test_archives_give_back_payloads(spark, tmp_path):
