@@ -52,6 +52,16 @@ def one_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | Non
     return projected.dropDuplicates(list(keys))
 
 
+def one_per_vendor(vendor: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per system and vendor, to join with lines of which a few vendors hold many.
+
+    Copies are removed while the rows are dealt by vendor alone, so the join
+    shuffles them again by its own key. Adaptive execution splits a hot vendor
+    only if both sides of the join come straight from such a shuffle.
+    """
+    return one_per_key(vendor.select(*columns).repartition("vendor_id"), ["source", "vendor_id"])
+
+
 def headers_of_types(po_header: DataFrame, types: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Unique headers whose document type is one of ``types``."""
     return one_per_key(po_header.filter(F.col("doc_type").isin(*types)), DOC_KEY, columns)

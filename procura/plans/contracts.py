@@ -12,7 +12,7 @@ from procura.functions import (
     filled, is_blocked, join_skip_nulls, strip_zeros_if_digits, validity_status, verdict,
 )
 from procura.operators import attach_group_stats, count_covering_intervals
-from procura.plans.common import DOC_KEY, current_items, headers_of_types, one_per_key, order_headers
+from procura.plans.common import DOC_KEY, current_items, headers_of_types, one_per_vendor, order_headers
 from procura.quality.assertions import assertion_report, expect_non_null, expect_primary_key
 from procura.sources import Tables, write_snapshot
 
@@ -141,8 +141,8 @@ def contract_material_group_consistency(items: DataFrame) -> DataFrame:
 
 def with_vendor(items: DataFrame, vendor: DataFrame) -> DataFrame:
     """Attach the vendor record of the item's source and header vendor."""
-    v = one_per_key(vendor, ["source", "vendor_id"], ["source", "vendor_id", "account_group", "posting_block",
-                                                      "purchasing_block", "block_function"]) \
+    v = one_per_vendor(vendor, ["source", "vendor_id", "account_group", "posting_block", "purchasing_block",
+                                "block_function"]) \
         .withColumn("__vendor_blocked", is_blocked()).withColumn("__has_vendor", F.lit(True)) \
         .drop("posting_block", "purchasing_block", "block_function")
     return items.join(v, ["source", "vendor_id"], "left")

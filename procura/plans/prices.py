@@ -10,7 +10,7 @@ from procura.functions import (
     filled, intercompany_flag, join_skip_nulls, rescale_currency, strip_leading_zeros, unit_price,
     verdict,
 )
-from procura.plans.common import DOC_KEY, current_items, headers_of_types, one_per_key, order_headers, unique_rows
+from procura.plans.common import DOC_KEY, current_items, headers_of_types, one_per_vendor, order_headers, unique_rows
 from procura.sources import Tables, write_split
 
 CONTRACT_PRICE_ORIGIN = "A016"
@@ -47,7 +47,7 @@ def price_contracts(po_header: DataFrame, po_item: DataFrame, vendor: DataFrame,
     headers = headers_of_types(po_header, [cfg.contract_type], ["source", "doc_id", "vendor_id"])
     items = current_items(po_item.join(headers.select(*DOC_KEY), DOC_KEY, "left_semi")) \
         .select("source", "doc_id", "item_id", "material", "plant_code", "item_category")
-    vendors = one_per_key(vendor, ["source", "vendor_id"], ["source", "vendor_id", "account_group"]) \
+    vendors = one_per_vendor(vendor, ["source", "vendor_id", "account_group"]) \
         .withColumn("__has_vendor", F.lit(True))
     contracts = headers.join(items, DOC_KEY, "inner").join(vendors, ["source", "vendor_id"], "left")
     return contracts.withColumn(

@@ -70,3 +70,27 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf001):
         return sorted(map(tuple, df.collect()), key=repr)
 
     assert rows(closed(True)) == rows(closed(False))
+
+
+def test_lines_of_a_hot_vendor_are_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    vendor_id = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("V"), F.col("id") % 500))
+    source = F.when(F.col("id") % 10 == 0, "EP2").otherwise("EP1")
+    lines = spark.range(0, 200_000, 1, 8).select("id", source.alias("source"), vendor_id.alias("vendor_id"))
+    vendor = lines.select("source", "vendor_id", *[F.lit(None).cast("string").alias(c) for c in (
+        "account_group", "posting_block", "purchasing_block", "block_function")]).where("id < 1000")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = contracts.with_vendor(lines, vendor)
+        rows = joined.toPandas()
+        plan = plan_text(joined)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len(rows) == rows["id"].nunique() == 200_000 and rows["__has_vendor"].all()
+    assert "skew=true" in plan
