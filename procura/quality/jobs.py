@@ -269,6 +269,21 @@ def write_remediation(issues: DataFrame, out: str, dataset: str) -> None:
     write_snapshot(issues, out, checks=[lambda df: remediation_assertions(df, dataset)])
 
 
+def write_quality(scored: DataFrame, registry: DataFrame, out: str, dataset: str, key: str = "pk",
+                  by_group: bool = False, required: Sequence[str] = (),
+                  cfg: PurchasingConfig = DEFAULT_CONFIG) -> None:
+    """Score once: write ``out/scored``, and from its rows ``out/issues`` and ``out/counts``.
+
+    ``by_group`` is for datasets whose controls are switched per business group.
+    """
+    write_scored(scored, f"{out}/scored", key, required)
+    written = scored.sparkSession.read.schema(scored.schema).parquet(f"{out}/scored")
+    issues = remediation_rows(written, issue_catalog(registry, dataset, by_group, cfg), dataset, key,
+                              group_column="bg_name" if by_group else None)
+    write_remediation(issues, f"{out}/issues", dataset)
+    write_snapshot(control_counts(inside_groups(written, registry) if by_group else written), f"{out}/counts")
+
+
 def live_controls_job(spark: SparkSession, base: str) -> DataFrame:
     from procura.quality.registry import live_controls
     return live_controls(Tables(spark, base).control_registry)

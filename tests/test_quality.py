@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from procura.plans.contracts import CONTRACT_ITEM_COLUMNS, contract_items
 from procura.quality import jobs as dq
 from procura.quality.registry import LiveControl, business_groups, live_for_dataset
-from procura.quality.rules import contract_rules, supplier_rules
+from procura.quality.rules import contract_rules, supplier_rules, taxonomy_rules
 from procura.quality.scoring import apply_controls, control_counts, scored_controls
 from procura.sources import Tables
 from procura.sources.schemas import CONTROL_REGISTRY, PLANT, VENDOR
@@ -280,3 +280,63 @@ def test_every_contract_item_has_a_row_and_new_groups_are_scored(spark, odd):
     with_afm = dq.dq_contract_controls(items, registry.withColumn("bg_afm", F.lit(True)), tables.plant, tables.vendor)
     scored_afm = F.col("bg_name").eqNullSafe("AFM") & F.greatest(*[F.col(c).isNotNull() for c in verdicts])
     assert scored.filter(scored_afm).count() == 0 < with_afm.filter(scored_afm).count() == with_afm.filter("bg_name = 'AFM'").count()
+
+
+# What each taxonomy control looks at.
+TAXONOMY_COLUMNS = {
+    "taxonomy_segment_name_completeness": "segment_name",
+    "taxonomy_subcommodity_ref_completeness": "subcommodity_ref",
+    "taxonomy_portfolio_ref_completeness": "portfolio_ref",
+    "taxonomy_raw_material_completeness": "is_raw_material",
+    "taxonomy_valid_from_completeness": "valid_from",
+    "taxonomy_valid_to_completeness": "valid_to",
+    "taxonomy_segment_status_completeness": "segment_status",
+    "taxonomy_subcommodity_code_completeness": "subcommodity_code",
+    "taxonomy_subcommodity_name_completeness": "subcommodity_name",
+    "taxonomy_commodity_ref_completeness": "commodity_ref",
+    "taxonomy_subcommodity_status_completeness": "subcommodity_status",
+    "taxonomy_commodity_code_completeness": "commodity_code",
+    "taxonomy_commodity_name_completeness": "commodity_name",
+    "taxonomy_portfolio_code_completeness": "portfolio_code",
+    "taxonomy_portfolio_name_completeness": "portfolio_name",
+    "taxonomy_system_code_conformity": "system_segment_code",
+}
+
+
+@pytest.fixture
+def segments(spark):
+    """A full segment ``ok``, and for each control one that lacks only the control's column."""
+    columns = sorted(TAXONOMY_COLUMNS.values())
+    rows = [("ok", *["123456"] * len(columns))]
+    rows += [(name, *[None if c == column else "123456" for c in columns]) for name, column in TAXONOMY_COLUMNS.items()]
+    rows.append(("short", *["12345"] * len(columns)))
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["segment_code", *columns]))
+
+
+@pytest.fixture
+def taxonomy_registry(spark):
+    return spark.createDataFrame([registry_row(name, "taxonomy_hierarchy") for name in TAXONOMY_COLUMNS], CONTROL_REGISTRY)
+
+
+def test_each_taxonomy_rule_fails_for_its_own_column_only(segments, taxonomy_registry):
+    assert set(taxonomy_rules()) == set(TAXONOMY_COLUMNS)
+    scored = {r.segment_code: r for r in dq.dq_taxonomy_controls(segments, taxonomy_registry).collect()}
+    for row in ["ok", "short", *TAXONOMY_COLUMNS]:
+        failed = {name for name in TAXONOMY_COLUMNS if scored[row][f"{name}_ok"] == 0}
+        assert failed == {"ok": set(), "short": {"taxonomy_system_code_conformity"}}.get(row, {row})
+
+
+def test_issues_and_counts_come_from_the_written_scores(spark, segments, taxonomy_registry, contract_scores, tmp_path):
+    out = str(tmp_path / "taxonomy")
+    dq.write_quality(dq.dq_taxonomy_controls(segments, taxonomy_registry), taxonomy_registry, out, "taxonomy_hierarchy",
+                     key="segment_code")
+    issues = spark.read.parquet(f"{out}/issues")
+    assert {(r.control_name, r.record_key) for r in issues.collect()} == \
+        {(name, name) for name in TAXONOMY_COLUMNS} | {("taxonomy_system_code_conformity", "short")}
+    assert spark.read.parquet(f"{out}/counts").agg(F.sum("ko_lines")).first()[0] == len(TAXONOMY_COLUMNS) + 1
+
+    tables, scored = contract_scores
+    out = str(tmp_path / "contracts")
+    dq.write_quality(scored, tables.control_registry, out, "contract_agreement", by_group=True, required=["source_system"])
+    assert spark.read.parquet(f"{out}/scored").count() == scored.count()
+    assert spark.read.parquet(f"{out}/issues").count() == dq.dq_contract_remediation(scored, tables.control_registry).count()
