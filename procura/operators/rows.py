@@ -96,12 +96,13 @@ def add_null_columns(df: DataFrame, columns: Mapping[str, DataType | str]) -> Da
 
 
 def _clean_name(name: str) -> str:
-    cleaned = re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
-    return cleaned or "column"
+    kept = re.sub(r"[^A-Za-z0-9_\s]", "", name, flags=re.ASCII)
+    words = re.sub("_+", " ", kept).lower().strip()
+    return re.sub(r"\s", "_", words, flags=re.ASCII) if kept else "none"
 
 
 def clean_column_names(df: DataFrame) -> DataFrame:
-    """Lower-case every column name and turn runs of other characters into '_'.
+    """Name every column as ``slug_label`` would write its name: ``a-b`` is ``ab``, ``A b`` is ``a_b``.
 
     Raises if two columns end up with the same name.
     """

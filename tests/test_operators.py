@@ -133,6 +133,8 @@ def test_clean_names_rank_and_sorted_distinct(spark):
     from procura.operators import clean_column_names, rank_in_group, sorted_distinct
     df = spark.createDataFrame([("a", 2), ("a", 2), ("a", 1), ("b", 5)], "`Part Nr.` string, `Qty (pc)` int")
     assert clean_column_names(df).columns == ["part_nr", "qty_pc"]
+    assert clean_column_names(spark.createDataFrame([(1, 2, 3)], "`a-b` int, `_A__b ` int, `%` int")).columns == \
+        ["ab", "a_b", "none"]
     with pytest.raises(ValueError):
         clean_column_names(spark.createDataFrame([(1, 2)], "`A b` int, `a_B` int"))
     clean = clean_column_names(df)
