@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from procura.llm.components import components, smallest_reachable
 from procura.llm.storage import stored
 
-# Vectors that the cells are fitted on, vectors for each cell, most cells, and vectors in one block of a product.
-SAMPLE, PER_CELL, MOST_CELLS, BLOCK = 10_000, 1_000, 512, 2_000
+# Vectors that the cells are fitted on, vectors for each cell, and most cells.
+SAMPLE, PER_CELL, MOST_CELLS = 10_000, 20_000, 512
+# Vectors on either side of a task, and of these, those in one product. A vector travels once for each block it meets.
+BLOCK, STEP = 12_000, 256
 
 
 def fit_cells(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
@@ -98,15 +100,19 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         ids, copies, home, block = (table.column(c).to_numpy() for c in ("vec_id", "copies", "home", "block"))
         low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
         first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        linked = units[first] @ units[second].T >= least
-        linked &= home[first][:, None] | home[second][None]
-        if low == high:
-            linked = np.triu(linked, 1)
-        counts = np.zeros(len(ids), np.int64)
-        counts[first] += linked @ copies[second]
-        counts[second] += linked.T @ copies[first]
-        a, b = np.nonzero(linked)
-        node, smallest = smallest_reachable(ids[first[a]], ids[second[b]])
+        others, counts, links = units[second].T, np.zeros(len(ids), np.int64), []
+        for start in range(0, len(first), STEP):
+            a, b = np.nonzero(units[first[start:start + STEP]] @ others >= least)
+            a, b = first[start + a], second[b]
+            new = home[a] | home[b]
+            if low == high:
+                new &= a < b
+            a, b = a[new], b[new]
+            np.add.at(counts, a, copies[b])
+            np.add.at(counts, b, copies[a])
+            links.append(smallest_reachable(ids[a], ids[b]))
+        ends = [np.concatenate([ids[:0], *side]) for side in zip(*links)] or [ids[:0], ids[:0]]
+        node, smallest = smallest_reachable(*ends)
         root = dict(zip(node.tolist(), smallest.tolist()))
         found = np.flatnonzero(counts)
         return pa.table({"class": ids[found], "links": counts[found],
