@@ -27,11 +27,21 @@ from procura.llm.words import in_steps
 HIDDEN = {"script", "style", "noscript", "template", "iframe", "svg", "head", "object", "canvas", "math"}
 # Elements around the text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "header"}
-# Names of classes, ids and roles that mark the same in other elements.
+# Words in names of classes, ids and roles that mark the same in other elements.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "contentinfo",
     "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
+# Whole names that mark it inside an article, where single words also stand in names of its own parts.
+ASIDE_IN_ARTICLE = {
+    "ad", "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "ads", "adsbygoogle", "advert", "advertisement",
+    "breadcrumb", "breadcrumbs", "comment-list", "comment-respond", "comments", "comments-area", "comments-section",
+    "complementary", "contentinfo", "cookie-banner", "cookie-notice", "disqus", "disqus_thread", "navigation", "newsletter",
+    "newsletter-signup", "post-navigation", "promo", "related-articles", "related-posts", "related-stories", "share",
+    "share-buttons", "share-links", "sharedaddy", "sharing", "sidebar", "social", "social-links", "social-share", "sponsored",
+    "subscribe"}
+# Elements whose ids are often made from a heading's words.
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 ARTICLE = {"article", "main"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2",
@@ -39,18 +49,26 @@ BLOCKS = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"(?<![^\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "iframe", "textarea", "title")}
-_WORD = re.compile(r"[-_\s]+")
+_WORD = re.compile(r"[-_]+")
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in ASIDE and not (name == "header" and in_article):  # an article's own header is its headline
+    if name == "header" and in_article:  # an article's own header is its headline
+        return False
+    if name in ASIDE:
         return True
     if not attributes or name in ARTICLE or name in ("body", "html"):
         return False
-    return any(word in ASIDE_NAMES for found in _NAMED.finditer(attributes)
-               for word in _WORD.split((found[1] or found[2] or found[3] or "").lower()))
+    named = {found[1].lower(): (found[2] or found[3] or found[4] or "").lower().split() for found in _NAMED.finditer(attributes)}
+    if name in TITLED or "section" in named.get("class", ()):
+        named.pop("id", None)
+    names = {x for given in named.values() for x in given}
+    if in_article:
+        return not names.isdisjoint(ASIDE_IN_ARTICLE)
+    # Names like "has-sidebar" tell what the frame around the text has beside it.
+    return any(word in ASIDE_NAMES for x in names if not x.startswith(("has-", "no-", "with-")) for word in _WORD.split(x))
 
 
 def text_lines(html: str | None) -> list[tuple[str, bool]]:

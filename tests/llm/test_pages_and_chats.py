@@ -18,6 +18,14 @@ def test_article_without_what_is_around_it():
     assert text_lines(None) == text_lines("<p> </p>") == [] and text_lines("<p>cut <b") == [("cut <b", False)]
 
 
+def test_article_keeps_its_header_and_titled_sections():
+    page = """<article><header class="entry-header"><h1>Title</h1></header><section id="related-work"><h2 id="search">Search</h2>
+      <p class="no-comment">text</p></section><div class="wide share-buttons">no</div><div role="navigation">no</div></article>"""
+    assert [line for line, _ in text_lines(page)] == ["Title", "Search", "text"]
+    assert text_lines('<section id="related-work"><h2 id="search">Search</h2></section>') == [("Search", False)]
+    assert text_lines('<div class="has-sidebar">text<div class="left-sidebar">no</div></div>') == [("text", False)]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert common_lines([1, 2, 3, 4, 1], [2, 9, 4, 1]) == [1, 3, 4]
     assert common_lines([], [1]) == common_lines([1], []) == []
