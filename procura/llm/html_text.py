@@ -71,23 +71,23 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return any(word in ASIDE_NAMES for x in names if not x.startswith(("has-", "no-", "with-")) for word in _WORD.split(x))
 
 
-def text_lines(html: str | None) -> list[tuple[str, bool]]:
-    """Text blocks of a page with white space made single, each with whether it lies in an article.
+def text_lines(html: str | None) -> list[tuple[str, int]]:
+    """Text blocks of a page with white space made single, each with the number of its outermost article, or 0.
 
     Content of menus, forms, notices and the like is left out. An element that
     is never closed ends with the element around it.
     """
     html = html or ""
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
     path: list[tuple[str, bool]] = []  # open elements, with whether each starts something to leave out
-    hidden = article = at = 0
+    hidden = article = number = at = 0
 
     def close() -> None:
         if parts:
             line = " ".join(unescape("".join(parts)).split())
             if line:
-                lines.append((line, article > 0))
+                lines.append((line, number if article else 0))
             parts.clear()
 
     while found := _TOKEN.search(html, at):
@@ -116,13 +116,23 @@ def text_lines(html: str | None) -> list[tuple[str, bool]]:
             leaves_out = name in HIDDEN or _is_aside(name, found[3], article > 0)
             path.append((name, leaves_out))
             hidden += leaves_out
-            article += name in ARTICLE
+            if name in ARTICLE:
+                number += not article
+                article += 1
     if not hidden:
         parts.append(html[at:])
     close()
     return lines
 
 
+def _article_alone(lines: list[tuple[str, int]]) -> bool:
+    """Whether an article holds more text than all that is outside; teasers for other pages are marked as articles too."""
+    sizes = {0: 0}
+    for line, number in lines:
+        sizes[number] = sizes.get(number, 0) + len(line)
+    return max(sizes.values()) > sizes[0]
+
+
 def common_lines(page: list[int], other: list[int]) -> list[int]:
     """Places in ``page`` of a longest common subsequence with ``other``."""
     places: dict[int, list[int]] = {}
@@ -186,10 +196,11 @@ def _shared_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)``: the article of each page, with an empty line between blocks.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``; the whole page is read. If
-    it marks an article, that is its text. Otherwise the text is every block
-    outside menus, headers, footers, sidebars, notices, adverts, forms and
-    comments, without the lines that the nearest page of the host shares. A null
+    ``pages`` has ``page_id``, ``url`` and ``html``; the whole page is read. Its
+    text is every block outside menus, headers, footers, sidebars, notices,
+    adverts, forms and comments, without the lines that the nearest page of the
+    host shares. Blocks in marked articles always stay, and are the whole text
+    if one article holds more than all that is left outside. A null
     or empty page has an empty text, a null address belongs to the host of
     pages without one, and repeated rows give repeated results.
     """
@@ -202,7 +213,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                       .view(np.int64) if not all(inside for _, inside in lines) else [] for lines in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(hashes, pa.list_(pa.int64())),
-                 pa.array([any(inside for _, inside in lines) for lines in found], pa.bool_())],
+                 pa.array([_article_alone(lines) for lines in found], pa.bool_())],
                 names=["page_id", "url", "lines", "has_article"])
 
     address = F.coalesce("url", F.lit(""))
@@ -217,9 +228,11 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, gone in zip(batch.column("html").to_pylist(), batch.column("shared").to_pylist()):
                 lines = text_lines(html)
-                around, gone = [line for line, inside in lines if not inside], set(gone or ())
-                kept = [line for line, inside in lines if inside] or [x for n, x in enumerate(around) if n not in gone]
-                texts.append("\n\n".join(kept))
+                around = [n for n, (_, inside) in enumerate(lines) if not inside]
+                gone = {around[n] for n in gone or ()}
+                left = [line for n, line in enumerate(lines) if n not in gone]
+                alone = _article_alone(left)
+                texts.append("\n\n".join(line for line, inside in left if inside or not alone))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 

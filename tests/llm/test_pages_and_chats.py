@@ -39,6 +39,15 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert found == {1: "first", 2: "second", 3: "Menu of the site\n\nalone\n\nAll rights", 4: ""}
 
 
+def test_story_beside_marked_teasers_stays(spark):
+    teasers = "<article>Another story</article><article>And one more</article>"
+    rows = [(1, "http://a.b/1", f"<div>The story of this page stands in a plain block</div>{teasers}"),
+            (2, "http://c.d/1", "<p>3 views</p><article>The story of this page is marked</article>")]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "The story of this page stands in a plain block\n\nAnother story\n\nAnd one more",
+                     2: "The story of this page is marked"}
+
+
 def test_archives_give_back_payloads(spark, tmp_path):
     pages = [(3, "http://a/ b", "same\r\n\r\nWARC/1.1\r\n"), (1, None, "same\r\n\r\nWARC/1.1\r\n"), (2, "x\r\ny", "é"), (5, "u", None)]
     folder = str(tmp_path / "archives")
