@@ -1,10 +1,11 @@
 """Main text of web pages, from their markup and from what neighbouring pages share.
 
 Pages of a site repeat the same lines around different articles. Each page is
-paired with the pages of its host whose address paths are next to its own. The
-text lines of both are aligned by their longest common subsequence, and lines
-that they share are deleted. Markup says which lines are the article: those are
-never deleted, because copies of an article often lie next to each other.
+paired with the page of its host whose address path is nearest to its own and
+that is not a copy of it: print versions and the like lie next to each other and
+share the article too. The text lines of both are aligned by their longest common
+subsequence, and lines that they share are deleted. Lines in marked articles are
+never deleted.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from html import unescape
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from procura.llm.storage import stored
 from procura.llm.words import in_steps
@@ -48,6 +50,11 @@ BLOCKS = {
     "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "table", "td", "th", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+# Characters that a line may have and still be a mere label, as in menus.
+LABEL = 20
+BY_PATH = ["host", "path", "page_id"]
+SHOWN = ["host", "path", "lines", "weight"]
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _NAMED = re.compile(r"(?<![^\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "iframe", "textarea", "title")}
@@ -156,40 +163,82 @@ def common_lines(page: list[int], other: list[int]) -> list[int]:
     return out[::-1]
 
 
-def _neighbours(outlines: DataFrame) -> DataFrame:
-    """Each page's lines beside those of the pages before and after it by host and path.
+def _outline(lines: list[tuple[str, int]]) -> tuple[np.ndarray, int, bool]:
+    """Hashes of a page's lines, its weight, and whether an article is its whole text anyway.
+
+    The lines of such an article have no hashes. The low 16 bits of a hash are the
+    line's weight: its characters beyond ``LABEL``.
+    """
+    alone = _article_alone(lines)
+    weights = np.array([min(max(len(line) - LABEL, 0), 0xFFFF) for line, _ in lines], np.uint64)
+    shown = np.array([not (alone and inside) for _, inside in lines], bool)
+    texts = np.array([line for (line, _), x in zip(lines, shown) if x], object)
+    hashes = pd.util.hash_array(texts, categorize=False) if len(texts) else np.empty(0, np.uint64)
+    return ((hashes & ~np.uint64(0xFFFF)) | weights[shown]).view(np.int64), int(weights.sum()), alone
+
+
+def _nearest(pages: DataFrame, marked: str, backwards: bool) -> Column:
+    """The nearest page before each page (after it, if ``backwards``) in its range for which ``marked`` holds."""
+    order = [F.col(c).desc() if backwards else F.col(c).asc() for c in BY_PATH]
+    seen = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(F.when(F.expr(marked), F.struct(*SHOWN)), ignorenulls=True).over(seen)
+
+
+def _neighbours(pages: DataFrame, before: str, after: str) -> DataFrame:
+    """Each page beside the nearest page before it for which ``before`` holds, and after it for which ``after`` does.
 
-    Pages are sorted in ranges, so a large host spreads over many tasks; the
-    first and last page of each range find their neighbours in a table of these
-    alone.
+    Pages are sorted in ranges, so a large host spreads over many tasks. What
+    lies in another range comes from a table with a row per range.
     """
-    by_path = ["host", "path", "page_id"]
-    ordered = stored(outlines.repartitionByRange(*by_path).withColumn("range", F.spark_partition_id()), "outlines")
-    shown = F.struct("host", "path", "lines")
-    inside = Window.partitionBy("range").orderBy(*by_path)
-    near = ordered.withColumns({"before": F.lag(shown).over(inside), "after": F.lead(shown).over(inside)})
-    edge = F.col("before").isNull() | F.col("after").isNull()
-    across = Window.orderBy("range", *by_path)
-    edges = near.where(edge).withColumns({"before": F.coalesce("before", F.lag(shown).over(across)),
-                                          "after": F.coalesce("after", F.lead(shown).over(across))})
-    return near.where(~edge).unionByName(edges)
+    shown, place = F.struct(*SHOWN), F.struct(*BY_PATH)
+    ends = pages.groupBy("range").agg(
+        F.max_by(F.when(F.expr(before), shown), F.when(F.expr(before), place)).alias("last"),
+        F.min_by(F.when(F.expr(after), shown), F.when(F.expr(after), place)).alias("first"))
+    up, down = (Window.orderBy(x).rowsBetween(Window.unboundedPreceding, -1) for x in (F.asc("range"), F.desc("range")))
+    ends = ends.select("range", F.last("last", ignorenulls=True).over(up).alias("earlier"),
+                       F.last("first", ignorenulls=True).over(down).alias("later"))
+    near = pages.withColumns({"before": _nearest(pages, before, False), "after": _nearest(pages, after, True)})
+    return near.join(F.broadcast(ends), "range").withColumns(
+        {"before": F.coalesce("before", "earlier"), "after": F.coalesce("after", "later")}).select(*pages.columns, "before", "after")
+
+
+def _is_copy(page: list[int], weight: int, other: list[int], other_weight: int, shared: list[int]) -> bool:
+    """Whether two pages share most of the text of one of them, where labels weigh nothing, or are equal."""
+    both = sum(page[n] & 0xFFFF for n in shared)
+    return 2 * both > min(weight, other_weight) or \
+        len(page) == len(other) == len(shared) and both == weight == other_weight
+
+
+def _with_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Whether a page is the first and the last of a run of copies."""
+    def apart(row: tuple, other: dict | None) -> bool:
+        if other is None or other["host"] != row.host:
+            return True
+        page, lines = list(row.lines), list(other["lines"])
+        return not _is_copy(page, row.weight, lines, other["weight"], common_lines(page, lines))
+
+    for batch in batches:
+        rows = list(batch.itertuples())
+        yield batch.drop(columns=["before", "after"]).assign(
+            starts=[apart(row, row.before) for row in rows], ends=[apart(row, row.after) for row in rows])
 
 
 def _shared_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def nearness(path: str, other: dict | None, host: str) -> int:
-        if other is None or other["host"] != host:
-            return -1
+    def nearness(path: str, other: dict) -> int:
         return next((n for n, (a, b) in enumerate(zip(path, other["path"])) if a != b), min(len(path), len(other["path"])))
 
     for batch in batches:
         rows = []
         for row in batch.itertuples():
-            near = max((row.before, row.after), key=lambda other: nearness(row.path, other, row.host))
-            if len(row.lines) and nearness(row.path, near, row.host) >= 0:
-                shared = common_lines(list(row.lines), list(near["lines"]))
-                # A page that shares everything is a copy, not a frame around another text.
-                if shared and (len(shared) < len(row.lines) or row.has_article):
+            page = list(row.lines)
+            near = [other for other in (row.before, row.after) if other is not None and other["host"] == row.host]
+            for other in sorted(near, key=lambda other: -nearness(row.path, other)):
+                lines = list(other["lines"])
+                shared = common_lines(page, lines)
+                # A page that has nothing of its own is no frame around another text either.
+                if len(shared) < len(page) and not _is_copy(page, row.weight, lines, other["weight"], shared):
                     rows.append((row.page_id, shared))
+                    break
         yield pd.DataFrame(rows, columns=["page_id", "shared"])
 
 
@@ -199,7 +248,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``; the whole page is read. Its
     text is every block outside menus, headers, footers, sidebars, notices,
     adverts, forms and comments, without the lines that the nearest page of the
-    host shares. Blocks in marked articles always stay, and are the whole text
+    host shares which is not a copy. If all others are copies, or as good as
+    copies because long lines of the frame outweigh the text, nothing is taken
+    away. Blocks in marked articles always stay, and are the whole text
     if one article holds more than all that is left outside. A null
     or empty page has an empty text, a null address belongs to the host of
     pages without one, and repeated rows give repeated results.
@@ -208,19 +259,20 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches, "html"):
-            found = [text_lines(html) for html in batch.column("html").to_pylist()]
-            hashes = [pd.util.hash_array(np.array([line for line, inside in lines if not inside], object), categorize=False)
-                      .view(np.int64) if not all(inside for _, inside in lines) else [] for lines in found]
+            lines, weights, alone = zip(*(_outline(text_lines(html)) for html in batch.column("html").to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(hashes, pa.list_(pa.int64())),
-                 pa.array([_article_alone(lines) for lines in found], pa.bool_())],
-                names=["page_id", "url", "lines", "has_article"])
+                [batch.column("page_id"), batch.column("url"), pa.array(lines, pa.list_(pa.int64())),
+                 pa.array(weights, pa.int64()), pa.array(alone, pa.bool_())],
+                names=["page_id", "url", "lines", "weight", "alone"])
 
     address = F.coalesce("url", F.lit(""))
-    outlines = own.mapInArrow(outline, "page_id long, url string, lines array<long>, has_article boolean").select(
+    outlines = own.mapInArrow(outline, "page_id long, url string, lines array<long>, weight long, alone boolean").select(
         "page_id", F.lower(F.regexp_extract(address, "^[a-zA-Z]+://([^/?#]*)", 1)).alias("host"),
-        F.regexp_extract(address, "^[a-zA-Z]+://[^/?#]*([^?#]*)", 1).alias("path"), "lines", "has_article")
-    shared = _neighbours(outlines).select("page_id", "host", "path", "lines", "has_article", "before", "after") \
+        F.regexp_extract(address, "^[a-zA-Z]+://[^/?#]*([^?#]*)", 1).alias("path"), "lines", "weight", "alone")
+    ordered = stored(outlines.repartitionByRange(*BY_PATH).withColumn("range", F.spark_partition_id()), "outlines")
+    runs = stored(_neighbours(ordered, "true", "true").mapInPandas(
+        _with_copies, StructType([*ordered.schema, StructField("starts", BooleanType()), StructField("ends", BooleanType())])), "runs")
+    shared = _neighbours(runs, "ends", "starts").where("not alone") \
         .mapInPandas(_shared_lines, "page_id long, shared array<int>").dropDuplicates(["page_id"])
 
     def article(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,9 +280,8 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, gone in zip(batch.column("html").to_pylist(), batch.column("shared").to_pylist()):
                 lines = text_lines(html)
-                around = [n for n, (_, inside) in enumerate(lines) if not inside]
-                gone = {around[n] for n in gone or ()}
-                left = [line for n, line in enumerate(lines) if n not in gone]
+                gone = set(() if gone is None else gone)
+                left = [line for n, line in enumerate(lines) if line[1] or n not in gone]
                 alone = _article_alone(left)
                 texts.append("\n\n".join(line for line, inside in left if inside or not alone))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],

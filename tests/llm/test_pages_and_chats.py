@@ -39,6 +39,20 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert found == {1: "first", 2: "second", 3: "Menu of the site\n\nalone\n\nAll rights", 4: ""}
 
 
+def test_near_copies_keep_their_text(spark):
+    story = "<p>The first paragraph of a story about a bridge.</p><p>It goes on with how the bridge was built.</p>"
+    page = "<div>Home</div>{}<p>Seen {} times</p><div>All rights</div>"
+    other = page.format("<p>Another page tells of a harbour and its many ships, and of all who work there.</p>", "many")
+    rows = [(n, f"http://a.b/bridge/{n}", page.format(story, n)) for n in range(40)] + [(99, "http://a.b/harbour", other)]
+    rows += [(100 + n, f"http://c.d/{n}", page.format(story, n)) for n in range(2)]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    found = {r.page_id: r.text.split("\n\n") for r in main_text(docs).collect()}
+    text = ["The first paragraph of a story about a bridge.", "It goes on with how the bridge was built."]
+    assert all(found[n] == [*text, f"Seen {n} times"] for n in range(40))
+    assert found[99] == ["Another page tells of a harbour and its many ships, and of all who work there.", "Seen many times"]
+    assert all(found[100 + n] == ["Home", *text, f"Seen {n} times", "All rights"] for n in range(2))
+
+
 def test_story_beside_marked_teasers_stays(spark):
     teasers = "<article>Another story</article><article>And one more</article>"
     rows = [(1, "http://a.b/1", f"<div>The story of this page stands in a plain block</div>{teasers}"),
