@@ -24,9 +24,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, unchanged."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, unchanged: that with the smallest id; rows without an id come last.
+
+    Ids may repeat or be null, so a 64-bit fingerprint of id and text tells rows
+    apart. Of rows that agree in both, one stays.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")) \
+        .groupBy(F.col("doc_id").alias("row_key"), "component_id").count()
+    rows = stored(groups.join(keyed.select("row_key", "doc_id").distinct(), "row_key"), "groups")
+    first = rows.groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first"), F.count("*").alias("n"))
+    copies = rows.join(first.where("n > 1"), "component_id").where("row_key != first.row_key").select("row_key")
+    repeated = rows.where("count > 1").select("row_key")
+    once = keyed.join(copies.union(repeated), "row_key", "left_anti")
+    one_of_repeated = keyed.join(repeated.join(copies, "row_key", "left_anti"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return once.unionByName(one_of_repeated).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

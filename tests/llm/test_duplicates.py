@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from procura.llm.components import components
 from procura.llm.near_duplicates import near_duplicates
 from procura.llm.repeats import remove_repeats
@@ -67,6 +68,15 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, four = (" ".join(f"{x}{n}" for n in range(60)) for x in "abcd")
+    rows = [(1, one), (1, one), (1, one + " more"), (2, one), (None, one), (None, two), (None, two), (3, three), (3, four), (4, four)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, source string")
+    left = keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.text[0] for r in left) == ["a", "b", "c", "d"] and {r.source for r in left} == {"x"}
+    assert {r.text[0]: r.doc_id for r in left} == {"a": 1, "b": None, "c": 3, "d": 3}
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     centre = draw.normal(size=(20, 8))
