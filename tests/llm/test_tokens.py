@@ -7,7 +7,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from procura.llm import queries
 from procura.llm.packing import pack, plan_sequences, token_pieces
 from procura.llm.token_rollup import changes, commit, count_tokens, totals
 from procura.llm.tokens import encode_documents
@@ -87,3 +89,16 @@ def test_totals_follow_inserts_revisions_deletes_and_repeated_batches(spark, def
     commit(changes(first, second), folder, "two")
     found = {(r.source, r.lang): (r.n_docs, r.n_tokens) for r in totals(spark, folder).collect()}
     assert found == {("a", "en"): (1, 3), (None, None): (1, 0), ("b", "de"): (1, 1)}
+
+
+def test_totals_job_takes_back_what_changed(spark, definition, tmp_path, monkeypatch):
+    rows = [(n, f"Document {n} has a few words, and some more.", f"s{n % 30}", "en") for n in range(300)] + [(None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "shared_folder", lambda spark, label: str(tmp_path / label))
+    found = queries.token_totals_job(spark, str(tmp_path)).collect()
+    direct = count_tokens(docs, definition, queries.WORD_VOCABULARY).groupBy("source", "lang", "tokenizer").agg(
+        F.count("*").alias("n_docs"), F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens")).collect()
+    assert set(map(tuple, found)) == set(map(tuple, direct)) and len(found) == len(direct)
+    changed = spark.read.parquet(str(tmp_path / "token-totals")).where("batch = 'changes'")
+    assert changed.where("d_docs < 0").count() and changed.select("attempt").distinct().count() == 2
