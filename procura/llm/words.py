@@ -6,6 +6,8 @@ form feed and carriage return; nothing else about it is changed.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -15,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that one step in a Python worker handles at once.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,3 +79,13 @@ def in_steps(batches: Iterable[pa.RecordBatch], column: str = "text",
         cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+    free_memory()
+
+
+def free_memory() -> None:
+    """Give memory that a task no longer needs back to the machine: Python workers outlive their tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
