@@ -18,8 +18,16 @@ from procura.llm.repeats import remove_repeats
 from procura.llm.storage import stored
 
 
+# Bytes of text that Spark hands to Python at once; executors hold several such batches for each core.
+BATCH_BYTES = "4m"
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, unchanged."""
+    """Documents that pass the quality rules, unchanged.
+
+    Null, empty and short texts do not pass; repeated rows are judged alike.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return judge_quality(docs, vocabulary(PIECE_VOCABULARY).read_bytes()).where("kept").select(docs.columns)
 
 
