@@ -5,14 +5,64 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.session import checkpoint_dir
 
 
+def _walk_to_stops(hops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Follow ``(node, to, steps, done)`` until every walk is done or goes in circles.
+
+    Each round lets a walk take all the steps that the walk from its present node
+    has taken, so the distance doubles and a chain of ``n`` links needs
+    ``log2(n)`` rounds. Returns finished walks and those that never end; the
+    ``to`` of the latter lies on a circle.
+    """
+    hops = hops.checkpoint()
+    finished, going = [hops.where("done")], hops.where("not done")
+    before = None
+    while (left := (going.count(), going.select("to").distinct().count())) != before and left[0]:
+        before = left
+        ahead = reduce(DataFrame.union, [*finished, going]).select(
+            F.col("node").alias("to"), F.col("to").alias("then"), F.col("steps").alias("more"), F.col("done").alias("ends"))
+        moved = going.join(ahead, "to").select(
+            "node", F.col("then").alias("to"), (F.col("steps") + F.col("more")).alias("steps"), F.col("ends").alias("done"))
+        moved = moved.checkpoint()
+        finished.append(moved.where("done"))
+        going = moved.where("not done")
+    return reduce(DataFrame.union, finished), going
+
+
+def _walks_into_circles(links: DataFrame, going: DataFrame) -> DataFrame:
+    """Last new node and steps of walks that end in a circle: ``(node, to, steps)``."""
+    on_circle = going.select(F.col("to").alias("node")).distinct()
+    ring = links.join(on_circle, "node").select("node", "to", F.col("node").alias("least")).checkpoint()
+    labels, changed = ring, True
+    while changed:  # the smallest node names a circle; again the distance doubles
+        ahead = labels.select(F.col("node").alias("to"), F.col("to").alias("then"), F.col("least").alias("other"))
+        labels = labels.join(ahead, "to").select(
+            "node", F.col("then").alias("to"), F.least("least", "other").alias("least"), (F.col("other") < F.col("least")).alias("changed"))
+        labels = labels.checkpoint()
+        changed = not labels.where("changed").isEmpty()
+        labels = labels.drop("changed")
+    sizes = labels.groupBy("least").agg(F.count("*").alias("size"))
+    # Who comes into a circle at a node has last seen the node before it when all others are visited.
+    seen_last = ring.select(F.col("to").alias("entry"), F.col("node").alias("last"))
+    around = labels.select(F.col("node").alias("entry"), "least").join(sizes, "least").join(seen_last, "entry")
+
+    starts = links.join(going.select("node"), "node", "left_semi").join(
+        on_circle.withColumn("arrived", F.lit(True)), "node", "left")
+    arrived = F.coalesce("arrived", F.lit(False))
+    entries, _ = _walk_to_stops(starts.select(
+        "node", F.when(arrived, F.col("node")).otherwise(F.col("to")).alias("to"),
+        F.when(arrived, 0).otherwise(1).cast("long").alias("steps"), arrived.alias("done")))
+    return entries.withColumnRenamed("to", "entry").join(around, "entry").select(
+        "node", F.col("last").alias("to"), (F.col("steps") + F.col("size") - 1).alias("steps"))
+
+
 def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
-               start_filter=None) -> DataFrame:
+               start_filter: Column | None = None) -> DataFrame:
     """Walk from every node along its reference until the chain ends.
 
     ``nodes`` has one row per node key; ``ref`` names columns holding the key
@@ -24,16 +74,11 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
     (stopped at a node already visited).
 
     Only nodes a walk can visit enter the link table: the start nodes and
-    the nodes some other node references. The link table is checkpointed
-    once, so no round re-runs the plan that produced it; finished walks
-    leave the loop, and every round's state is checkpointed to the shared
-    checkpoint folder so lineage stays short. The number of rounds is
-    the longest chain.
+    the nodes some other node references. Distances double from round to round,
+    and each round is checkpointed to the shared checkpoint folder.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    key = list(key)
-    ref = list(ref)
+    checkpoint_dir(nodes.sparkSession)
+    key, ref = list(key), list(ref)
     has_ref = reduce(lambda a, b: a & b, [F.col(r).isNotNull() for r in ref])
 
     starts = nodes if start_filter is None else nodes.filter(start_filter)
@@ -41,52 +86,25 @@ def walk_links(nodes: DataFrame, key: Sequence[str], ref: Sequence[str],
         referenced = nodes.filter(has_ref).select(*[F.col(r).alias(k) for r, k in zip(ref, key)]).distinct()
         nodes = starts.unionByName(nodes.join(referenced, key, "left_semi")).distinct()
 
-    # One row per node: its reference, and whether the referenced node exists.
-    node_keys = nodes.select(*[F.col(k).alias(f"__x_{i}") for i, k in enumerate(key)]) \
-        .withColumn("__exists", F.lit(True))
-    links = nodes.select(*[F.col(k).alias(f"__c_{i}") for i, k in enumerate(key)],
-                         *[F.when(has_ref, F.col(r)).alias(f"__n_{i}") for i, r in enumerate(ref)])
-    links = links.join(
-        node_keys,
-        [links[f"__n_{i}"] == node_keys[f"__x_{i}"] for i in range(len(key))],
-        "left",
-    ).select(*[f"__c_{i}" for i in range(len(key))], *[f"__n_{i}" for i in range(len(ref))],
-             F.coalesce("__exists", F.lit(False)).alias("__exists"))
-    links = links.checkpoint(eager=True)
-
-    cur = [F.col(k) for k in key]
-    state = starts.select(
-        *[F.col(k).alias(f"__s_{i}") for i, k in enumerate(key)],
-        *[c.alias(f"__c_{i}") for i, c in enumerate(cur)],
-        F.array(F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cur)])).alias("__visited"),
-        F.lit(0).alias("steps"),
-    )
-
-    finished: list[DataFrame] = []
-    while True:
-        step = state.join(links, [f"__c_{i}" for i in range(len(key))], "left")
-        next_struct = F.struct(*[F.col(f"__n_{i}").alias(f"k{i}") for i in range(len(key))])
-        no_ref = F.col("__n_0").isNull()
-        broken = ~no_ref & ~F.col("__exists")
-        cyclic = ~no_ref & F.col("__exists") & F.array_contains("__visited", next_struct)
-        stop = no_ref | broken | cyclic
-        step = step.withColumns({"__stop": stop, "broken": broken, "cyclic": cyclic}).checkpoint()
-        finished.append(step.filter("__stop").select(
-            *[f"__s_{i}" for i in range(len(key))], *[f"__c_{i}" for i in range(len(key))],
-            "steps", F.coalesce("broken", F.lit(False)).alias("broken"),
-            F.coalesce("cyclic", F.lit(False)).alias("cyclic")))
-        state = step.filter(~F.col("__stop")).select(
-            *[f"__s_{i}" for i in range(len(key))],
-            *[F.col(f"__n_{i}").alias(f"__c_{i}") for i in range(len(key))],
-            F.array_append("__visited", next_struct).alias("__visited"),
-            (F.col("steps") + 1).alias("steps"),
-        )
-        if state.isEmpty():
-            break
-
-    result = reduce(lambda a, b: a.unionByName(b), finished)
-    return result.select(
-        *[F.col(f"__s_{i}").alias(k) for i, k in enumerate(key)],
-        *[F.col(f"__c_{i}").alias(f"end_{k}") for i, k in enumerate(key)],
-        F.col("steps").cast("int").alias("steps"), "broken", "cyclic",
-    )
+    def as_node(columns: Sequence[str]) -> Column:
+        return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(columns)])
+
+    rows = nodes.select(as_node(key).alias("node"), F.when(has_ref, as_node(ref)).alias("to")).checkpoint()
+    existing = rows.select(F.col("node").alias("to"), F.lit(True).alias("exists"))
+    rows = rows.join(existing, "to", "left").select(
+        "node", F.col("to").isNotNull().alias("refers"), F.when(F.col("exists"), F.col("to")).alias("to")).checkpoint()
+    links, ends = rows.where("to is not null").select("node", "to"), rows.where("to is null")
+    hops = links.select("node", "to", F.lit(1).cast("long").alias("steps"), F.lit(False).alias("done")).union(
+        ends.select("node", "node", F.lit(0).cast("long"), F.lit(True)))
+    finished, going = _walk_to_stops(hops)
+    broken = ends.where("refers").select(F.col("node").alias("to"), F.lit(True).alias("broken"))
+    walked = finished.join(broken, "to", "left").select(
+        "node", "to", "steps", F.coalesce("broken", F.lit(False)).alias("broken"), F.lit(False).alias("cyclic"))
+    if not going.isEmpty():
+        walked = walked.union(_walks_into_circles(links, going).select("*", F.lit(False), F.lit(True)))
+    if start_filter is not None:
+        walked = walked.join(starts.select(as_node(key).alias("node")), "node", "left_semi")
+    return walked.select(
+        *[F.col(f"node.k{i}").alias(k) for i, k in enumerate(key)],
+        *[F.col(f"to.k{i}").alias(f"end_{k}") for i, k in enumerate(key)],
+        F.col("steps").cast("int").alias("steps"), "broken", "cyclic")

@@ -141,3 +141,25 @@ def test_clean_names_rank_and_sorted_distinct(spark):
     assert [tuple(r) for r in sorted_distinct(clean, ["part_nr", "qty_pc"]).collect()] == [("a", 1), ("a", 2), ("b", 5)]
     ranks = sorted(tuple(r) for r in rank_in_group(clean, ["part_nr"], ["qty_pc"]).collect())
     assert ranks == [("a", 1, 1), ("a", 2, 2), ("a", 2, 2), ("b", 5, 1)]
+
+
+def walked_step_by_step(links):
+    """End, steps, broken and cyclic of each walk, one link at a time."""
+    out = {}
+    for start in links:
+        seen, at = [start], start
+        while links[at] in links and links[at] not in seen:
+            at = links[at]
+            seen.append(at)
+        out[start] = (at, len(seen) - 1, links[at] is not None and links[at] not in links, links[at] in seen)
+    return out
+
+
+def test_walks_over_long_chains_and_circles(spark):
+    choose = random.Random(5)
+    links = {n: n + 1 for n in range(1000)} | {1000: None}
+    links |= {n: 2000 + choose.randrange(170) for n in range(2000, 2150)}  # some refer to missing nodes
+    links |= {n: 3000 + (n + 1) % 37 for n in range(3000, 3037)} | {n: n - 1 for n in range(3037, 3100)} | {4000: 4000}
+    nodes = spark.createDataFrame(list(links.items()), "id long, nxt long")
+    found = {r.id: (r.end_id, r.steps, r.broken, r.cyclic) for r in walk_links(nodes, ["id"], ["nxt"]).collect()}
+    assert found == walked_step_by_step(links)
