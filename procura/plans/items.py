@@ -288,26 +288,3 @@ def append_item_batches(po_item: DataFrame, out: str, max_batches: int | None =
         first_key_date(new.filter(F.col("batch_date") <= F.lit(pending[-1])), ITEM_KEY, "batch_date") \
             .repartition(*ITEM_KEY).write.mode("append").parquet(out)
     return pending
-
-
-def upsert_item_extract(extract: DataFrame, root: str, version: int) -> None:
-    """Merge one item extract into the current-state table under ``root`` as ``version``.
-
-    The merge starts from the newest version below ``version``, so rerunning
-    a load (same version) or resuming after a stop leaves the same table.
-    """
-    from procura.sources.schemas import PO_ITEM
-    from procura.streaming.state import read_version_before, write_version
-
-    spark = extract.sparkSession
-    state = read_version_before(spark, root, version, PO_ITEM)
-    merged = current_items(state.unionByName(extract.select(*PO_ITEM_COLUMNS)))
-    write_version(merged, root, version)
-
-
-def read_current_items(spark: SparkSession, root: str) -> DataFrame:
-    """The current-state item table written by ``upsert_item_extract``."""
-    from procura.sources.schemas import PO_ITEM
-    from procura.streaming.state import read_latest
-
-    return read_latest(spark, root, PO_ITEM)

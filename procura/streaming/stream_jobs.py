@@ -6,24 +6,28 @@
   each micro-batch writes the items it changed (a late older version never
   replaces a newer one).
 * ``daily_spend_stream`` keeps EUR spend per system and document day up
-  to date: each micro-batch retracts the contribution of the item
-  versions it supersedes and adds that of the new versions, computed with
-  the same closed purchase-order plan as the batch table.
+  to date: Spark's state store holds the version of each item that counts
+  now. A newer one replaces it, and the stream emits the old version to be
+  taken off and the new one to be added. Both are valued with the same
+  closed purchase-order plan as the batch table, and each micro-batch writes
+  only the differences it makes to the days it touches.
 
 Both checkpoint to a folder under the session's ``spark.checkpoint.dir``
-and key their outputs by the batch id (change sets, respectively versioned
-snapshots of the totals), so a restart resumes exactly where the last
-committed batch ended.
+and key their outputs by the batch id, so a restart resumes exactly where the
+last committed batch ended, and a batch that runs again replaces its own output.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DecimalType
 
 from procura.config import DEFAULT_CONFIG, PurchasingConfig
 from procura.plans.common import ITEM_KEY, current_items
@@ -31,14 +35,12 @@ from procura.plans.spend import closed_po
 from procura.session import state_dir
 from procura.sources import Tables
 from procura.sources.schemas import PO_ITEM, PO_ITEM_COLUMNS
+from procura.sources.sinks import read_if_exists
 from procura.sources.tables import table_path
-from procura.streaming.state import read_latest, read_version_before, write_version
 
-SPEND_STATE = StructType([
-    StructField("source", StringType()), StructField("doc_date", DateType()),
-    StructField("lines", LongType()), StructField("spend_sum", DecimalType(28, 2)),
-    StructField("valued_lines", LongType()),
-])
+# What a version adds to daily spend depends on these; the time is in microseconds.
+COUNTED_VERSION = "extracted_us long, plant_code string, net_value decimal(18,2)"
+SPEND_CHANGES = "source string, doc_date date, lines long, spend_sum decimal(28,2), valued_lines long"
 
 
 def item_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,11 +59,6 @@ def item_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def merge_items(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """New current state: per key the latest version among state and batch."""
-    return current_items(state.unionByName(batch.select(*PO_ITEM_COLUMNS)))
-
-
 def run_current_items_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                              files_per_batch: int | None = None):
     """Start the stream that maintains the current item table under ``root``.
@@ -92,12 +89,9 @@ def run_current_items_stream(spark: SparkSession, source: str, root: str, checkp
 
 def current_items_table(spark: SparkSession, root: str) -> DataFrame:
     """The current item table: per item the newest row among the emitted change sets."""
-    try:
-        changes = spark.read.schema(PO_ITEM).parquet(f"{root}/changes")
-    except Exception as exc:  # nothing emitted yet
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], PO_ITEM)
-        raise
+    if read_if_exists(spark, f"{root}/changes") is None:
+        return spark.createDataFrame([], PO_ITEM)
+    changes = spark.read.schema(PO_ITEM).parquet(f"{root}/changes")
     return current_items(changes.select(*PO_ITEM_COLUMNS))
 
 
@@ -110,49 +104,69 @@ def spend_contributions(items: DataFrame, tables: Tables, cfg: PurchasingConfig)
         F.count("value_eur").alias("valued_lines"))
 
 
+def _replace_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The version of one item that counted so far, to be taken off, and the newer one to be added; nothing if none is newer."""
+    newest = state.get if state.exists else None
+    for frame in frames:
+        row = frame.loc[frame["extracted_us"].idxmax(), ["extracted_us", "plant_code", "net_value"]]
+        if newest is None or row["extracted_us"] > newest[0]:
+            newest = (int(row["extracted_us"]), *(None if pd.isna(v) else v for v in row[1:]))
+    before = state.get if state.exists else None
+    if newest != before:
+        state.update(newest)
+        rows = [(*key, sign, *version) for sign, version in ((-1, before), (1, newest)) if version]
+        yield pd.DataFrame(rows, columns=[*ITEM_KEY, "sign", "extracted_us", "plant_code", "net_value"])
+
+
 def run_daily_spend_stream(spark: SparkSession, source: str, tables: Tables, root: str,
                            checkpoint: str, files_per_batch: int | None = None,
                            cfg: PurchasingConfig = DEFAULT_CONFIG):
-    """Start the stream that maintains daily spend under ``root`` (items under ``root/items``)."""
-    items_root = f"{root}/items"
-    totals_root = f"{root}/totals"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        before = read_version_before(session, items_root, batch_id, PO_ITEM)
-        after = merge_items(before, batch).checkpoint(eager=True)
-        # Versions that changed: keys whose current row differs after the batch.
-        touched = batch.select(*ITEM_KEY).distinct()
-        old = before.join(touched, ITEM_KEY, "left_semi")
-        new = after.join(touched, ITEM_KEY, "left_semi")
-        retired = old.join(new.select(*ITEM_KEY, "extracted_at"), [*ITEM_KEY, "extracted_at"], "left_anti")
-        added = new.join(old.select(*ITEM_KEY, "extracted_at"), [*ITEM_KEY, "extracted_at"], "left_anti")
-        minus = spend_contributions(retired, tables, cfg).select(
-            "source", "doc_date", (-F.col("lines")).alias("lines"), (-F.col("spend_sum")).alias("spend_sum"),
-            (-F.col("valued_lines")).alias("valued_lines"))
-        plus = spend_contributions(added, tables, cfg)
-        totals = read_version_before(session, totals_root, batch_id, SPEND_STATE)
-        merged = (totals.unionByName(minus).unionByName(plus)
-                  .groupBy("source", "doc_date")
-                  .agg(F.sum("lines").cast("long").alias("lines"),
-                       F.sum(F.coalesce("spend_sum", F.lit(0))).cast(DecimalType(28, 2)).alias("spend_sum"),
-                       F.sum("valued_lines").cast("long").alias("valued_lines"))
-                  .filter(F.col("lines") != 0))
-        write_version(after, items_root, batch_id)
-        write_version(merged, totals_root, batch_id)
-
-    query = (item_stream(spark, source, files_per_batch).writeStream
-             .foreachBatch(update).option("checkpointLocation", checkpoint)
+    """Start the stream that writes changes of daily spend under ``root``; returns the finished query.
+
+    A batch costs what it holds: it reads the state of its own items only, and
+    writes one row for each system and day that it changes.
+    """
+    versions = item_stream(spark, source, files_per_batch).select(
+        *ITEM_KEY, F.unix_micros("extracted_at").alias("extracted_us"), "plant_code", "net_value")
+    keys = ", ".join(f"{k} string" for k in ITEM_KEY)
+    signed = versions.groupBy(*ITEM_KEY).applyInPandasWithState(
+        _replace_version, f"{keys}, sign int, {COUNTED_VERSION}", COUNTED_VERSION, "update", GroupStateTimeout.NoTimeout)
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        unused = [F.lit(None).cast(PO_ITEM[c].dataType).alias(c) for c in ("material", "material_group", "order_quantity")]
+        parts = []
+        for sign in (1, -1):
+            items = batch.where(F.col("sign") == sign).select(
+                *ITEM_KEY, F.timestamp_micros("extracted_us").alias("extracted_at"), "plant_code", "net_value", *unused)
+            added = spend_contributions(items, tables, cfg)
+            parts.append(added.select("source", "doc_date", *[
+                (sign * F.col(c)).alias(c) for c in ("lines", "spend_sum", "valued_lines")]))
+        _total(parts[0].unionByName(parts[1])).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        batch.unpersist()
+
+    query = (signed.writeStream.outputMode("update")
+             .foreachBatch(write_changes).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
+def _total(changes: DataFrame) -> DataFrame:
+    """Changes added up per system and day, without days on which they cancel out."""
+    return changes.groupBy("source", "doc_date").agg(
+        F.sum("lines").alias("lines"), F.sum(F.coalesce("spend_sum", F.lit(0))).cast(DecimalType(28, 2)).alias("spend_sum"),
+        F.sum("valued_lines").alias("valued_lines")).where("lines != 0 or spend_sum != 0 or valued_lines != 0")
+
+
 def daily_spend_table(spark: SparkSession, root: str) -> DataFrame:
     """Running spend per system and day; null EUR spend when no line has a value."""
-    totals = read_latest(spark, f"{root}/totals", SPEND_STATE)
-    return totals.select("source", "doc_date", "lines",
-                         F.when(F.col("valued_lines") > 0, F.col("spend_sum")).alias("spend_eur"))
+    if read_if_exists(spark, f"{root}/changes") is None:
+        changes = spark.createDataFrame([], SPEND_CHANGES)
+    else:
+        changes = spark.read.schema(SPEND_CHANGES).parquet(f"{root}/changes")
+    return _total(changes).select("source", "doc_date", "lines",
+                                  F.when(F.col("valued_lines") > 0, F.col("spend_sum")).alias("spend_eur"))
 
 
 # --- jobs over a folder of input tables ----------------------------------------------

@@ -6,9 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from procura.plans.items import (
-    append_item_batches, po_item_new_keys_append, read_current_items, upsert_item_extract,
-)
+from procura.plans.history import load_versions, read_history
+from procura.plans.items import append_item_batches, po_item_new_keys_append
 from procura.sources import AssertionFailed, write_snapshot, write_split
 from procura.sources.schemas import PO_ITEM
 from procura.quality.assertions import expect_primary_key
@@ -56,13 +55,12 @@ def test_append_batches_resumes_and_equals_closed_form(spark, extract, tmp_path)
     assert written.count() == 8
 
 
-def test_upsert_is_idempotent_and_order_free(spark, extract, tmp_path):
-    root = str(tmp_path / "current")
+def test_current_items_do_not_depend_on_the_order_of_loads(spark, extract, tmp_path):
+    root = str(tmp_path / "items")
     late, early = extract.filter(F.dayofmonth("extracted_at") >= 2), extract.filter(F.dayofmonth("extracted_at") < 2)
-    upsert_item_extract(late, root, 1)
-    upsert_item_extract(early, root, 2)
-    upsert_item_extract(early, root, 2)
-    current = read_current_items(spark, root)
+    for load in (late, early, early):
+        load_versions(load, root)
+    current = read_history(spark, root).where("is_current")
     deleted = {(r.source, r.doc_id, r.item_id): r.deleted for r in current.collect()}
     assert deleted[("EP1", "45", "00010")] == "L"
     assert current.count() == 5
