@@ -16,7 +16,8 @@ import importlib
 import sys
 
 MODULES = ("procura.plans.vendors", "procura.plans.items", "procura.plans.contracts",
-           "procura.plans.spend", "procura.plans.prices", "procura.quality.jobs",
+           "procura.plans.spend", "procura.plans.prices", "procura.plans.history", "procura.plans.lineage",
+           "procura.plans.taxonomy", "procura.plans.terms", "procura.plans.parts", "procura.quality.jobs",
            "procura.streaming.stream_jobs")
 
 

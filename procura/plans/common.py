@@ -41,6 +41,11 @@ def unique_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return (df.select(*columns) if columns else df).distinct()
 
 
+def records_of(df: DataFrame, kind: str, *columns: str) -> DataFrame:
+    """Distinct rows of one kind from a table that holds several kinds of record."""
+    return df.where(F.col("record") == kind).select(*columns).distinct()
+
+
 def one_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are copies.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.functions import slugify, suffix_code
 from procura.operators import fill_nulls, latest_per_key, sum_product
+from procura.plans.common import records_of
+from procura.sources import Tables
 
 SUMMED = ["yearly_volume", "lifetime_volume", "lifetime_spend", "lifetime_spend_eur", "unit_price",
           "net_weight", "gross_weight", "lifetime_years"]
@@ -75,3 +77,24 @@ def part_substances(composition: DataFrame, part_link: DataFrame, substance: Dat
         "purchase_reference_key", F.concat_ws("_", F.lit("part_substance"), "name").alias("substance"), "bg", "node_id",
         "module_id", "part_or_item_number", "substance_node_id", "part_text", "substance_share", "measured_weight",
         "substance_weight"), numeric_value=0)
+
+
+# --- jobs over a folder of input tables ----------------------------------------------
+
+def part_lifetime_spend_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    rows = t["program_record"]
+    return part_lifetime_spend(
+        records_of(rows, "program_part", "program_id", "part_id", "part_number", "part_plant", "unit_price", "net_weight", "gross_weight"),
+        records_of(rows, "program", "program_id", "currency", "lifetime_years", "exchange_rate"),
+        records_of(rows, "variant_usage", "program_id", "variant_id", "part_id", "number_parts_per_variant"),
+        records_of(rows, "variant", "program_id", "variant_id", "yearly_volume_cars_average"), t.plant)
+
+
+def part_substances_job(spark: SparkSession, base: str) -> DataFrame:
+    rows = Tables(spark, base)["material_record"]
+    return part_substances(
+        records_of(rows, "composition", "id", "path", "measured_weight", "substance_node_id", "substance_percentage"),
+        records_of(rows, "part_link", "module_id", "node_id", "part_or_item_number", "bg", "purchase_reference_key"),
+        records_of(rows, "substance", "node_id", "synonym"),
+        records_of(rows, "part_text", "module_id", "node_id", "part_or_item_number", "article_name", "description"))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procura.config import DEFAULT_CONFIG
 from procura.functions import join_skip_nulls, key_part
-from procura.plans.common import unique_rows
-
-ORG_SPEC_COLUMNS = ["purchasing_block", "old_payment_terms", "payment_terms", "currency", "incoterms",
-                    "incoterm_location", "confirmation", "order_agent", "goods_agent", "forwarding_agent",
-                    "invoice_agent"]
-ENTITY_SPEC_COLUMNS = ["payment_method", "reconciliation_account", "sort_key", "withholding_code",
-                       "previous_account", "check_double_invoice", "clerk_address", "clerk", "memo",
-                       "house_bank"]
+from procura.plans.common import records_of, unique_rows
+from procura.plans.vendors import vendor_org_terms
+from procura.sources import Tables
+
+ORG_SPEC_COLUMNS = ["purchasing_block", "payment_terms", "currency", "incoterms", "incoterm_location"]
+ENTITY_SPEC_COLUMNS = ["payment_method", "reconciliation_account"]
 MASTER_TERMS_COLUMNS = ["supplier_country_key", "master_id", "purch_org", *ORG_SPEC_COLUMNS, "legal_entity",
                         *ENTITY_SPEC_COLUMNS]
 
@@ -36,8 +35,7 @@ def master_org_terms(org_spec: DataFrame, entity_spec: DataFrame, purch_org: Dat
 def erp_company_terms(vendor_terms: DataFrame, vendor_company: DataFrame) -> DataFrame:
     """ERP organisation terms per vendor with every company code of the vendor
     (each company × organisation pair of a vendor)."""
-    companies = unique_rows(vendor_company, ["vendor_id", "legal_entity", "payment_methods",
-                                             "reconciliation_account", "withholding_code"])
+    companies = unique_rows(vendor_company, ["vendor_id", "legal_entity", "payment_methods", "reconciliation_account"])
     return vendor_terms.join(companies, "vendor_id", "inner")
 
 
@@ -52,7 +50,7 @@ def supplier_finance_view(erp_terms: DataFrame, master_terms: DataFrame, legal_e
         "vendor_id", "master_id", "purch_org", "legal_entity", "name_1", "country", "account_group",
         *[F.col(c).alias(f"erp_{c}") for c in ("payment_terms", "currency", "incoterms_1", "incoterms_2",
                                                "deleted", "org_block", "self_billing", "payment_methods",
-                                               "reconciliation_account", "withholding_code")])
+                                               "reconciliation_account")])
     md = master_terms.select(
         F.col("master_id").alias("__md_master"), F.col("purch_org").alias("__md_org"),
         F.col("legal_entity").alias("__md_entity"), "supplier_country_key",
@@ -65,3 +63,21 @@ def supplier_finance_view(erp_terms: DataFrame, master_terms: DataFrame, legal_e
     kept = joined.join(valid, "legal_entity", "left_semi")
     pk = join_skip_nulls("|", "vendor_id", "supplier_country_key", "purch_org", "legal_entity")
     return kept.select(pk.alias("pk"), *[c for c in joined.columns])
+
+
+# --- jobs over a folder of input tables ----------------------------------------------
+
+def master_org_terms_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return master_org_terms(
+        records_of(t["supplier_record"], "org_spec", "supplier_country_key", "purch_org", *ORG_SPEC_COLUMNS),
+        records_of(t["supplier_record"], "entity_spec", "supplier_country_key", "legal_entity", *ENTITY_SPEC_COLUMNS),
+        records_of(t["code_list"], "purch_org", "code", "status"))
+
+
+def supplier_finance_view_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    companies = records_of(t["supplier_record"].where(F.col("source") == DEFAULT_CONFIG.primary_source), "vendor_company",
+                           "vendor_id", "legal_entity", "payment_methods", "reconciliation_account")
+    erp = erp_company_terms(vendor_org_terms(t.vendor, t.vendor_org), companies)
+    return supplier_finance_view(erp, master_org_terms_job(spark, base), records_of(t["code_list"], "legal_entity", "code", "is_valid"))

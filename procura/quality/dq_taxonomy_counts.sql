@@ -1,28 +1,9 @@
--- Controlled, OK and KO taxonomy segments per live taxonomy control (whole table, null plant).
-WITH cur AS (SELECT * FROM po_item QUALIFY row_number() OVER (PARTITION BY source, doc_id, item_id ORDER BY extracted_at DESC) = 1),
-items AS (SELECT *, replace(material_group, '-', '') AS code FROM cur
-          WHERE material_group IS NOT NULL AND replace(material_group, '-', '') <> ''),
-plants AS (SELECT plant_code, min(bg_name) AS bg_name FROM (SELECT DISTINCT plant_code, bg_name FROM plant) GROUP BY plant_code),
-by_plant AS (SELECT code, plant_code, count(*) AS n FROM items GROUP BY code, plant_code),
-main_plant AS (
-    SELECT code, bg_name FROM (
-        SELECT b.code, p.bg_name,
-               row_number() OVER (PARTITION BY b.code ORDER BY b.n DESC, b.plant_code ASC NULLS LAST) AS rn
-        FROM by_plant b LEFT JOIN plants p ON p.plant_code = b.plant_code)
-    WHERE rn = 1),
-segment AS (
-    SELECT s.*, m.bg_name AS portfolio_ref, substr(s.code, 1, 4) AS subcommodity_ref FROM (
-        SELECT code, min(short_text) AS name,
-               CASE WHEN count(*) FILTER (WHERE deleted IS NULL) > 0 THEN 'Valid' ELSE 'Invalid' END AS status,
-               max(CASE WHEN material IS NOT NULL THEN starts_with(material, 'RM-') END) AS is_raw_material,
-               min(changed_on) AS valid_from, max(changed_on) AS valid_to
-        FROM items GROUP BY code) s
-    LEFT JOIN main_plant m ON m.code = s.code),
-sub AS (SELECT code, 'Sub-commodity ' || code AS name, substr(code, 1, 2) AS commodity_ref, status
-        FROM segment WHERE length(code) = 4),
-com AS (SELECT DISTINCT commodity_ref AS code, 'Commodity ' || commodity_ref AS name FROM sub),
-port AS (SELECT DISTINCT bg_name AS code, 'Portfolio ' || bg_name AS name FROM plants WHERE bg_name IS NOT NULL),
-tax AS (
+-- Verdicts of the live taxonomy controls, counted over all segments.
+WITH tax AS (
+WITH segment AS (SELECT DISTINCT * FROM code_list WHERE record = 'segment'),
+sub AS (SELECT DISTINCT * FROM code_list WHERE record = 'subcommodity'),
+com AS (SELECT DISTINCT * FROM code_list WHERE record = 'commodity'),
+port AS (SELECT DISTINCT * FROM code_list WHERE record = 'portfolio')
 SELECT s.code AS segment_code, s.name AS segment_name, s.status AS segment_status, s.subcommodity_ref,
        s.portfolio_ref, s.is_raw_material, s.valid_from, s.valid_to, sc.code AS subcommodity_code,
        sc.name AS subcommodity_name, sc.commodity_ref, sc.status AS subcommodity_status, c.code AS commodity_code,

@@ -19,7 +19,9 @@ from procura.operators import add_null_columns, latest_per_key, null_safe_join,
 from procura.plans.contracts import (
     CONTRACT_ITEM_COLUMNS, contract_items, with_parent, with_vendor,
 )
+from procura.plans.lineage import supplier_lineage_job
 from procura.plans.prices import MATERIAL_PRICE_COLUMNS, material_prices, matched_prices
+from procura.plans.taxonomy import taxonomy_hierarchy_job
 from procura.quality.assertions import (
     assertion_report, expect_equals, expect_in, expect_non_null, expect_primary_key,
 )
@@ -182,7 +184,7 @@ def dq_supplier_controls(lineage: DataFrame, registry: DataFrame, taxonomy: Data
     one = top_per_group(lineage, ["vendor_id"], [F.col(c).asc_nulls_last() for c in lineage.columns])
     segments = taxonomy.select(F.col("segment_code").alias("taxonomy_segment_code"),
                                F.col("segment_status").alias("taxonomy_segment_status")).distinct()
-    looked_up = one.join(segments, one["main_segment"] == segments["taxonomy_segment_code"], "left")
+    looked_up = one.join(segments, one["generic_main_segment"] == segments["taxonomy_segment_code"], "left")
     live = live_for_dataset(registry, SUPPLIER_DATASET, by_group=False, cfg=cfg)
     scored = apply_controls(looked_up, live, supplier_rules(cfg), None, run_at)
     return add_null_columns(scored, ORG_TYPES)
@@ -259,6 +261,31 @@ def dq_price_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return control_counts(inside_groups(scored, Tables(spark, base).control_registry))
 
 
+def dq_supplier_controls_job(spark: SparkSession, base: str) -> DataFrame:
+    return dq_supplier_controls(supplier_lineage_job(spark, base), Tables(spark, base).control_registry,
+                                taxonomy_hierarchy_job(spark, base))
+
+
+def dq_supplier_remediation_job(spark: SparkSession, base: str) -> DataFrame:
+    return dq_supplier_remediation(dq_supplier_controls_job(spark, base), Tables(spark, base).control_registry)
+
+
+def dq_supplier_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    return control_counts(dq_supplier_controls_job(spark, base))
+
+
+def dq_taxonomy_controls_job(spark: SparkSession, base: str) -> DataFrame:
+    return dq_taxonomy_controls(taxonomy_hierarchy_job(spark, base), Tables(spark, base).control_registry)
+
+
+def dq_taxonomy_remediation_job(spark: SparkSession, base: str) -> DataFrame:
+    return dq_taxonomy_remediation(dq_taxonomy_controls_job(spark, base), Tables(spark, base).control_registry)
+
+
+def dq_taxonomy_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    return control_counts(dq_taxonomy_controls_job(spark, base))
+
+
 def write_scored(scored: DataFrame, out: str, key: str = "pk", required: Sequence[str] = ()) -> None:
     """Write a scored table once its key is unique and the required columns are set."""
     write_snapshot(scored, out, checks=[lambda df: scored_assertions(df, key, required)])

@@ -70,7 +70,7 @@ def price_rules(cfg: PurchasingConfig = DEFAULT_CONFIG) -> dict[str, Rule]:
 
 def supplier_rules(cfg: PurchasingConfig = DEFAULT_CONFIG) -> dict[str, Rule]:
     """Controls of supplier lineage rows (one per vendor). '' passes completeness."""
-    exempt = F.col("vendor_blocked").isNotNull() | one_time_vendor("vendor_name")
+    exempt = F.col("vendor_blocked").isNotNull() | one_time_vendor("vendor_name_1")
 
     def present(c: str, allow_exempt: bool = False) -> F.Column:
         return F.col(c).isNotNull() | exempt if allow_exempt else F.col(c).isNotNull()
@@ -80,11 +80,11 @@ def supplier_rules(cfg: PurchasingConfig = DEFAULT_CONFIG) -> dict[str, Rule]:
     valid_parent = F.col("ultimate_status").eqNullSafe(F.lit("Valid"))
     return _rules(
         Rule("supplier_country_completeness", present("vendor_country")),
-        Rule("supplier_name_completeness", present("vendor_name")),
+        Rule("supplier_name_completeness", present("vendor_name_1")),
         Rule("supplier_city_completeness", present("vendor_city", True)),
         Rule("supplier_postal_code_completeness", present("vendor_postal_code", True)),
         Rule("supplier_street_completeness", present("vendor_street", True)),
-        Rule("supplier_street_consistency", F.col("vendor_street") == F.col("site_address_1")),
+        Rule("supplier_street_consistency", F.col("vendor_street") == F.col("supplier_address_1")),
         Rule("supplier_segment_consistency", segment_known & (valid_segment | ~valid_parent)),
         Rule("supplier_vat_completeness", present("vendor_vat_no", True)),
     )

@@ -146,7 +146,7 @@ def test_supplier_exemptions_and_segment_rule(spark):
         ("v5", "x", "Acme", None, "Invalid", "Invalid", "S1"),
         ("v6", "x", "Acme", None, None, "Valid", None),
     ]
-    df = spark.createDataFrame(rows, "vendor_id string, vendor_city string, vendor_name string, "
+    df = spark.createDataFrame(rows, "vendor_id string, vendor_city string, vendor_name_1 string, "
                                      "vendor_blocked string, taxonomy_segment_status string, "
                                      "ultimate_status string, taxonomy_segment_code string")
     live = [LiveControl("supplier_city_completeness", None), LiveControl("supplier_segment_consistency", None)]
@@ -340,3 +340,15 @@ def test_issues_and_counts_come_from_the_written_scores(spark, segments, taxonom
     dq.write_quality(scored, tables.control_registry, out, "contract_agreement", by_group=True, required=["source_system"])
     assert spark.read.parquet(f"{out}/scored").count() == scored.count()
     assert spark.read.parquet(f"{out}/issues").count() == dq.dq_contract_remediation(scored, tables.control_registry).count()
+
+
+@pytest.mark.parametrize("name", ["taxonomy", "supplier"])
+def test_supplier_and_taxonomy_issues_equal_ko_verdicts(spark, sf001, name):
+    controls = getattr(dq, f"dq_{name}_controls_job")(spark, sf001).cache()
+    assert controls.count() > 0
+    issues = getattr(dq, f"dq_{name}_remediation_job")(spark, sf001)
+    counts = getattr(dq, f"dq_{name}_counts_job")(spark, sf001)
+    ko = sum(controls.filter(F.col(f"{c}_ok") == 0).count() for c in scored_controls(controls))
+    assert ko > 0
+    assert issues.count() == ko == counts.agg(F.sum("ko_lines")).first()[0]
+    assert counts.filter(F.col("plant_code").isNotNull()).count() == 0
