@@ -8,6 +8,7 @@ from procura.operators.rows import (
     new_rows, sum_product, composition_totals, first_key_date, sorted_distinct, rank_in_group,
     filter_scope, lookup_text,
 )
+from procura.operators.groups import groups_by_shared_keys
 from procura.operators.links import walk_links
 from procura.operators.intervals import count_covering_intervals
 from procura.operators.currency import convert_currency, matching_rates
@@ -19,5 +20,5 @@ __all__ = [
     "filter_id_range", "exclude_prefixes", "collect_sorted_set", "collect_sorted_list",
     "new_rows", "sum_product", "composition_totals", "first_key_date", "sorted_distinct",
     "rank_in_group", "filter_scope", "lookup_text",
-    "walk_links", "count_covering_intervals", "convert_currency", "matching_rates",
+    "groups_by_shared_keys", "walk_links", "count_covering_intervals", "convert_currency", "matching_rates",
 ]
