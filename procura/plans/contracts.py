@@ -12,7 +12,7 @@ from procura.functions import (
     filled, is_blocked, join_skip_nulls, strip_zeros_if_digits, validity_status, verdict,
 )
 from procura.operators import attach_group_stats, count_covering_intervals
-from procura.plans.common import DOC_KEY, current_items, headers_of_types, one_per_vendor, order_headers
+from procura.plans.common import DOC_KEY, ITEM_KEY, current_items, headers_of_types, one_per_vendor, order_headers
 from procura.quality.assertions import assertion_report, expect_non_null, expect_primary_key
 from procura.sources import Tables, write_snapshot
 
@@ -77,14 +77,15 @@ def contract_tax_and_group_checks(items: DataFrame, placeholder_group: str = "15
         verdict(~F.col("material_group").eqNullSafe(F.lit(placeholder_group))).alias("material_group_ok"))
 
 
-def with_parent(items: DataFrame) -> DataFrame:
+def with_parent(items: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Each contract item with its parent contract item's values as ``parent_<column>``.
 
     The parent has the item's source and the item's parent document and
-    item; when it does not exist every parent value is null.
+    item; when it does not exist every parent value is null. Parents are sought
+    ``among`` the given items, by default the same ones.
     """
     compared = ["tax_code", "incoterms", "payment_terms", "deleted", "shipping", "self_billing"]
-    parents = items.select(
+    parents = (items if among is None else among).select(
         F.col("source").alias("__p_source"), F.col("doc_id").alias("__p_doc"),
         F.col("item_id").alias("__p_item"), F.lit(True).alias("parent_exists"),
         *[F.col(c).alias(f"parent_{c}") for c in compared])
@@ -225,6 +226,31 @@ def maverick_spend(po_header: DataFrame, po_item: DataFrame,
                           "net_value", "currency", "agreements")
 
 
+def contract_utilisation(po_header: DataFrame, po_item: DataFrame, cfg: PurchasingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How much of each contract item's quantity purchase orders have called off, also where none has.
+
+    Quantities count if their unit is the contract item's. Call-offs are added up
+    per unit before they meet the contract item, so a contract with very many of
+    them sends few rows.
+    """
+    quantities = current_items(po_item).select(*ITEM_KEY, "order_quantity", "order_unit", "deleted", "parent_doc", "parent_item")
+    contracts = quantities.join(headers_of_types(po_header, [cfg.contract_type], ["source", "doc_id"]), DOC_KEY, "left_semi")
+    orders = order_headers(po_header, cfg.non_order_types, ["source", "doc_id", "doc_type", "doc_date"])
+    called = quantities.where("deleted is null and parent_doc is not null and parent_item is not null").join(orders, DOC_KEY) \
+        .groupBy("source", F.col("parent_doc").alias("doc_id"), F.col("parent_item").alias("item_id"), F.col("order_unit").alias("unit")) \
+        .agg(F.count("*").alias("n"), F.sum("order_quantity").alias("quantity"), F.min("doc_date").alias("first"), F.max("doc_date").alias("last"))
+    same_unit = F.col("unit").eqNullSafe(F.col("order_unit"))
+    per_item = contracts.join(called, ITEM_KEY, "left").groupBy(*ITEM_KEY, F.col("order_quantity").alias("target_quantity")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("call_offs"),
+        F.coalesce(F.sum(F.when(~same_unit, F.col("n"))), F.lit(0)).alias("other_unit_call_offs"),
+        F.min("first").alias("first_call_off"), F.max("last").alias("last_call_off"),
+        F.coalesce(F.sum(F.when(same_unit, F.col("quantity"))), F.lit(0)).cast("decimal(23,3)").alias("called_quantity"))
+    share = F.try_divide(F.col("called_quantity").cast("double"), F.col("target_quantity").cast("double"))
+    return per_item.select(
+        join_skip_nulls("|", *ITEM_KEY).alias("pk"), "call_offs", "other_unit_call_offs", "first_call_off", "last_call_off",
+        "called_quantity", "target_quantity", share.alias("utilisation"))
+
+
 # --- jobs over a folder of input tables ----------------------------------------------
 
 def contract_items_job(spark: SparkSession, base: str) -> DataFrame:
@@ -294,3 +320,8 @@ def expiring_contracts_job(spark: SparkSession, base: str) -> DataFrame:
 def maverick_spend_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return maverick_spend(t.po_header, t.po_item)
+
+
+def contract_utilisation_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return contract_utilisation(t.po_header, t.po_item)

@@ -64,11 +64,6 @@ def resolve_plant(df: DataFrame, plant: DataFrame, attributes: tuple[str, ...] =
     return located.withColumns(chosen).drop(*helpers)
 
 
-def outside_groups(df: DataFrame, plant: DataFrame, groups: list[str]) -> DataFrame:
-    """Rows that no control applies to: their plant is unknown or its business group has no switch."""
-    return resolve_plant(df, plant, how="left").filter(~F.coalesce(F.col("bg_name").isin(*groups), F.lit(False)))
-
-
 def inside_groups(scored: DataFrame, registry: DataFrame) -> DataFrame:
     """Scored rows of business groups that have a switch."""
     return scored.filter(F.col("bg_name").isin(*business_groups(registry)))
@@ -98,17 +93,17 @@ def _verdict_columns(df: DataFrame) -> list[str]:
 def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame, groups: list[str]) -> DataFrame:
     """Contract items with plant, parent item, vendor and group statistics.
 
-    Parents are drawn from the plant-located items. Rows of business groups
-    without a registry switch (and of unknown plants) drop out. Group
-    statistics are taken per business group, as each group is scored on
-    its own.
+    Parents are drawn from items at a known plant. Group statistics are taken
+    per business group, as each group is scored on its own; rows of groups
+    without a registry switch, and of unknown plants, have none.
     """
-    located = with_vendor(with_parent(resolve_plant(items, plant)), vendor)
-    located = materialize(located.filter(F.col("bg_name").isin(*groups)))
+    known_plants = F.broadcast(plant.select("plant_code").distinct())
+    located = with_parent(resolve_plant(items, plant, how="left"), items.join(known_plants, "plant_code", "left_semi"))
+    located = materialize(with_vendor(located, vendor))
     # Open items per material, vendor, plant and type; material-group spread per
     # material, rolled up from those groups. Both reach the rows in one join.
     open_keys = ["material", "vendor_id", "plant_code", "doc_type", "bg_name"]
-    groups = located.groupBy(*open_keys).agg(
+    groups = located.filter(F.col("bg_name").isin(*groups)).groupBy(*open_keys).agg(
         F.count_if(F.col("deleted").isNull()).alias("__open_items"),
         F.min("material_group").alias("__g_min"), F.max("material_group").alias("__g_max"),
         F.count_if(F.col("material_group").isNull()).alias("__g_nulls"), F.count(F.lit(1)).alias("__g_rows"))
@@ -133,9 +128,7 @@ def dq_contract_controls(items: DataFrame, registry: DataFrame, plant: DataFrame
     scored = apply_controls(prepared, live, contract_rules(cfg), "bg_name", run_at)
     item_columns = [c if c != "source" else F.col("source").alias("source_system")
                     for c in CONTRACT_ITEM_COLUMNS if c != "plant_code"]
-    rest = apply_controls(outside_groups(items, plant, groups), [], {}, run_at=run_at)
-    return scored.select(*item_columns, *ORG_COLUMNS, *_verdict_columns(scored), "control_run_at").unionByName(
-        rest.select(*item_columns, *ORG_COLUMNS, "control_run_at"), allowMissingColumns=True)
+    return scored.select(*item_columns, *ORG_COLUMNS, *_verdict_columns(scored), "control_run_at")
 
 
 def dq_contract_remediation(scored: DataFrame, registry: DataFrame,
@@ -157,15 +150,12 @@ def dq_price_controls(prices: DataFrame, registry: DataFrame, plant: DataFrame,
                       run_at: dt.datetime | None = None,
                       cfg: PurchasingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Material prices, located at their plant, scored per business group; others have null verdicts."""
-    keyed, groups = prices.withColumn("pk", price_key()), business_groups(registry)
-    located = resolve_plant(keyed, plant).filter(F.col("bg_name").isin(*groups))
+    located = resolve_plant(prices.withColumn("pk", price_key()), plant, how="left")
     live = live_for_dataset(registry, PRICE_DATASET, by_group=True, cfg=cfg)
     scored = apply_controls(located, live, price_rules(cfg), "bg_name", run_at)
     price_columns = [c if c != "source" else F.col("source").alias("source_system")
                      for c in MATERIAL_PRICE_COLUMNS if c != "plant_code"]
-    rest = apply_controls(outside_groups(keyed, plant, groups), [], {}, run_at=run_at)
-    return scored.select("pk", *price_columns, *ORG_COLUMNS, *_verdict_columns(scored), "control_run_at").unionByName(
-        rest.select("pk", *price_columns, *ORG_COLUMNS, "control_run_at"), allowMissingColumns=True)
+    return scored.select("pk", *price_columns, *ORG_COLUMNS, *_verdict_columns(scored), "control_run_at")
 
 
 def dq_price_remediation(scored: DataFrame, registry: DataFrame,

@@ -2,10 +2,10 @@
 
 from procura.sources.tables import read_table, Tables
 from procura.sources.sinks import (
-    write_snapshot, write_split, append_new_keys, AssertionFailed,
+    publish_table, write_snapshot, write_split, append_new_keys, AssertionFailed,
 )
 
 __all__ = [
-    "read_table", "Tables", "write_snapshot", "write_split", "append_new_keys",
+    "read_table", "Tables", "publish_table", "write_snapshot", "write_split", "append_new_keys",
     "AssertionFailed",
 ]

@@ -2,6 +2,8 @@
 
 * ``write_snapshot`` replaces a table, but only after its assertions
   pass, so a failed build leaves the previous output in place.
+* ``publish_table`` does the same for a table that readers find by name,
+  and switches them to the new rows in one step.
 * ``write_split`` routes one computed result to several tables; the
   result is computed once and persisted for all routes.
 * ``append_new_keys`` appends only rows whose key the table does not
@@ -62,6 +64,24 @@ def write_snapshot(df: DataFrame, path: str, checks: Sequence[Check] = (),
     writer.parquet(path)
 
 
+def publish_table(df: DataFrame, name: str, folder: str, checks: Sequence[Check] = ()) -> str:
+    """Let the catalog's ``name`` show ``df`` once every check passes; returns the new version's path.
+
+    Each version has its own path below ``folder``, and ``name`` is a view on one
+    of them. Replacing the view is a single change in the catalog: whenever the
+    job stops, readers see the old version whole or the new one. Earlier versions
+    stay for queries that still read them.
+    """
+    spark = df.sparkSession
+    path = f"{folder.rstrip('/')}/{name}-{uuid4().hex}"
+    df.write.parquet(path)
+    failures = run_assertions(spark.read.schema(df.schema).parquet(path), checks)
+    if failures:
+        raise AssertionFailed(failures)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return path
+
+
 def write_split(df: DataFrame, routes: Mapping[str, Column],
                 columns: Mapping[str, Sequence[str]] | None = None,
                 distinct: bool = False) -> None:

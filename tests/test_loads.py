@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from procura.plans.history import load_versions, read_history
 from procura.plans.items import append_item_batches, po_item_new_keys_append
-from procura.sources import AssertionFailed, write_snapshot, write_split
+from procura.sources import AssertionFailed, publish_table, write_snapshot, write_split
 from procura.sources.schemas import PO_ITEM
 from procura.quality.assertions import expect_primary_key
 
@@ -121,3 +121,22 @@ def test_snapshot_writes_the_rows_it_checked(spark, tmp_path):
     seen = []
     write_snapshot(random_rows, path, checks=[lambda df: seen.append({r.id for r in df.collect()}) or expect_primary_key(df, ["id"])])
     assert {r.id for r in spark.read.parquet(path).collect()} == seen[0]
+
+
+def test_readers_see_one_whole_version(spark, tmp_path):
+    def rows():
+        return sorted(tuple(r) for r in spark.table("published_parts").collect())
+
+    folder = str(tmp_path)
+    publish_table(spark.createDataFrame([("a",), ("b",)], "pk string"), "published_parts", folder)
+    assert rows() == [("a",), ("b",)]
+    bad = spark.createDataFrame([("c",), ("c",)], "pk string")
+    with pytest.raises(AssertionFailed):
+        publish_table(bad, "published_parts", folder, checks=[lambda df: expect_primary_key(df, ["pk"])])
+    stops = spark.range(9).selectExpr("if(id = 8, raise_error('made up for the test'), id) AS pk")
+    with pytest.raises(Exception, match="made up for the test"):
+        publish_table(stops, "published_parts", folder)
+    assert rows() == [("a",), ("b",)]
+    publish_table(spark.createDataFrame([("d", 1)], "pk string, n int"), "published_parts", folder)  # columns may change
+    assert rows() == [("d", 1)]
+    spark.sql("DROP VIEW published_parts")
