@@ -62,22 +62,10 @@ def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def token_totals_job(spark: SparkSession, base: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a first load and a later batch of changes.
-
-    Documents carry no history, so their earlier state is derived: of ten parts,
-    one had not arrived, one had half of its text, and one had second copies that
-    are deleted since. The later batch arrives twice, as after a crash.
-    """
-    docs, definition = _table(spark, base, "documents"), vocabulary(WORD_VOCABULARY).read_text()
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(10))
-    counts = stored(count_tokens(docs, definition, WORD_VOCABULARY), "token-counts")
-    half = docs.where(part == 1).withColumn("text", F.expr("left(text, cast(length(text) / 2 as int))"))
-    revised = stored(count_tokens(half, definition, WORD_VOCABULARY), "token-counts")
-    earlier = counts.where(part > 1).union(revised).union(counts.where(part == 2))
+    """Documents and tokens by source, language and tokenizer, from a first load of all documents."""
+    counts = count_tokens(_table(spark, base, "documents"), vocabulary(WORD_VOCABULARY).read_text(), WORD_VOCABULARY)
     folder = shared_folder(spark, "token-totals")
-    commit(changes(None, earlier), folder, "first-load")
-    for _ in range(2):
-        commit(changes(earlier, counts), folder, "changes")
+    commit(changes(None, stored(counts, "token-counts")), folder, "first-load")
     return totals(spark, folder)
 
 
