@@ -108,9 +108,11 @@ def _replace_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupSta
     """The version of one item that counted so far, to be taken off, and the newer one to be added; nothing if none is newer."""
     newest = state.get if state.exists else None
     for frame in frames:
-        row = frame.loc[frame["extracted_us"].idxmax(), ["extracted_us", "plant_code", "net_value"]]
-        if newest is None or row["extracted_us"] > newest[0]:
-            newest = (int(row["extracted_us"]), *(None if pd.isna(v) else v for v in row[1:]))
+        times = frame["extracted_us"].to_numpy()
+        at = times.argmax()
+        if newest is None or times[at] > newest[0]:
+            values = (frame[c].iat[at] for c in ("plant_code", "net_value"))
+            newest = (int(times[at]), *(None if pd.isna(v) else v for v in values))
     before = state.get if state.exists else None
     if newest != before:
         state.update(newest)
