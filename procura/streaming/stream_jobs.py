@@ -6,9 +6,9 @@
   each micro-batch writes the items it changed (a late older version never
   replaces a newer one).
 * ``daily_spend_stream`` keeps EUR spend per system and document day up
-  to date: Spark's state store holds the version of each item that counts
-  now. A newer one replaces it, and the stream emits the old version to be
-  taken off and the new one to be added. Both are valued with the same
+  to date: Spark's state store holds the versions of each item. When a newer
+  one arrives, the stream emits the old version to be taken off and the new
+  one to be added. Both are valued with the same
   closed purchase-order plan as the batch table, and each micro-batch writes
   only the differences it makes to the days it touches.
 
@@ -21,12 +21,9 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from procura.config import DEFAULT_CONFIG, PurchasingConfig
@@ -38,8 +35,6 @@ from procura.sources.schemas import PO_ITEM, PO_ITEM_COLUMNS
 from procura.sources.sinks import read_if_exists
 from procura.sources.tables import table_path
 
-# What a version adds to daily spend depends on these; the time is in microseconds.
-COUNTED_VERSION = "extracted_us long, plant_code string, net_value decimal(18,2)"
 SPEND_CHANGES = "source string, doc_date date, lines long, spend_sum decimal(28,2), valued_lines long"
 
 
@@ -104,20 +99,25 @@ def spend_contributions(items: DataFrame, tables: Tables, cfg: PurchasingConfig)
         F.count("value_eur").alias("valued_lines"))
 
 
-def _replace_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The version of one item that counted so far, to be taken off, and the newer one to be added; nothing if none is newer."""
-    newest = state.get if state.exists else None
-    for frame in frames:
-        times = frame["extracted_us"].to_numpy()
-        at = times.argmax()
-        if newest is None or times[at] > newest[0]:
-            values = (frame[c].iat[at] for c in ("plant_code", "net_value"))
-            newest = (int(times[at]), *(None if pd.isna(v) else v for v in values))
-    before = state.get if state.exists else None
-    if newest != before:
-        state.update(newest)
-        rows = [(*key, sign, *version) for sign, version in ((-1, before), (1, newest)) if version]
-        yield pd.DataFrame(rows, columns=[*ITEM_KEY, "sign", "extracted_us", "plant_code", "net_value"])
+def signed_versions(items: DataFrame) -> DataFrame:
+    """What a stream of item versions changes: each newest version to be added (sign 1), the one it replaces to be taken off (-1).
+
+    The state of an item is the set of its versions, each with the time of the
+    micro-batch that brought it. All rows of a micro-batch share that time, also
+    when the batch runs again, so the version that counted before is the newest
+    of the earlier batches. A version that comes again or late changes nothing.
+    """
+    now = F.current_timestamp()
+    versions = F.collect_set(F.struct(F.unix_micros("extracted_at").alias("extracted_us"), "plant_code", "net_value",
+                                      F.unix_micros("arrived").alias("arrived_us")))
+    seen = items.withColumn("arrived", now).groupBy(*ITEM_KEY).agg(versions.alias("versions")).select(
+        *ITEM_KEY, F.array_max("versions").alias("newest"),
+        F.array_max(F.filter("versions", lambda v: v["arrived_us"] < F.unix_micros(now))).alias("before"))
+    changed = F.col("before").isNull() | (F.col("newest.extracted_us") > F.col("before.extracted_us"))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("newest").alias("version")),
+                     F.struct(F.lit(-1).alias("sign"), F.col("before").alias("version")))
+    return seen.where(changed).select(*ITEM_KEY, F.inline(signed)).where("version is not null").select(
+        *ITEM_KEY, "sign", "version.extracted_us", "version.plant_code", "version.net_value")
 
 
 def run_daily_spend_stream(spark: SparkSession, source: str, tables: Tables, root: str,
@@ -128,11 +128,7 @@ def run_daily_spend_stream(spark: SparkSession, source: str, tables: Tables, roo
     A batch costs what it holds: it reads the state of its own items only, and
     writes one row for each system and day that it changes.
     """
-    versions = item_stream(spark, source, files_per_batch).select(
-        *ITEM_KEY, F.unix_micros("extracted_at").alias("extracted_us"), "plant_code", "net_value")
-    keys = ", ".join(f"{k} string" for k in ITEM_KEY)
-    signed = versions.groupBy(*ITEM_KEY).applyInPandasWithState(
-        _replace_version, f"{keys}, sign int, {COUNTED_VERSION}", COUNTED_VERSION, "update", GroupStateTimeout.NoTimeout)
+    signed = signed_versions(item_stream(spark, source, files_per_batch))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
