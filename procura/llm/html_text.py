@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -28,22 +29,25 @@ from procura.llm.words import in_steps
 # Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "iframe", "svg", "head", "object", "canvas", "math"}
 # Elements around the text.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "header"}
-# Words in names of classes, ids and roles that mark the same in other elements.
-ASIDE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "contentinfo",
-    "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
+ASIDE = {"nav", "footer", "aside", "button", "select", "menu", "dialog", "header"}
+# Names of classes, ids and roles that mark reader comments, wherever they stand.
+COMMENTS = {"comment", "comments", "disqus", "disqus_thread", "respond"}
+# Names that mark other things around the text.
+ASIDE_NAMES = COMMENTS | {
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "complementary",
+    "contentinfo", "cookie", "cookies", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
-# Whole names that mark it inside an article, where single words also stand in names of its own parts.
+# Of these, words that never name the frame around a page's text.
+NEVER_FRAME = COMMENTS | {"ads", "advert", "advertisement", "cookie", "cookies", "newsletter", "notice", "popup", "promo", "sponsored"}
+# Words that in an article's longer names often describe its own parts, like "entry-header" or "market-share".
+OWN_WORDS = {"ad", "footer", "header", "related", "search", "share"}
+# Longer names with such words that still mark something else.
 ASIDE_IN_ARTICLE = {
-    "ad", "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "ads", "adsbygoogle", "advert", "advertisement",
-    "breadcrumb", "breadcrumbs", "comment-list", "comment-respond", "comments", "comments-area", "comments-section",
-    "complementary", "contentinfo", "cookie-banner", "cookie-notice", "disqus", "disqus_thread", "navigation", "newsletter",
-    "newsletter-signup", "post-navigation", "promo", "related-articles", "related-posts", "related-stories", "share",
-    "share-buttons", "share-links", "sharedaddy", "sharing", "sidebar", "social", "social-links", "social-share", "sponsored",
-    "subscribe"}
-# Elements whose ids are often made from a heading's words.
-TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
+    "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "related-articles", "related-posts", "related-stories",
+    "share-buttons", "share-links", "sharedaddy"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that hold others; only their longer names are taken apart inside an article.
+CONTAINERS = {"div", "form", "li", "ol", "section", "table", "ul"}
 ARTICLE = {"article", "main"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2",
@@ -55,49 +59,92 @@ LABEL = 20
 BY_PATH = ["host", "path", "page_id"]
 SHOWN = ["host", "path", "lines", "weight"]
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Tags may lack their end; whoever reads them decides what that means. Nothing here is ever read twice.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(>?)|<[!?][^>]*+>?", re.S)
+_WITHOUT_QUOTES = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(>?)|<[!?][^>]*+>?", re.S)
 _NAMED = re.compile(r"(?<![^\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "iframe", "textarea", "title")}
 _WORD = re.compile(r"[-_]+")
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+FIRM, LOOSE = 2, 1
+
+
+def _is_aside(name: str, attributes: str, in_article: bool) -> int:
+    """Whether an element is no text of the page: ``FIRM`` if surely, ``LOOSE`` if only in case it holds little, else 0.
+
+    A longer name with a telling word, like "content-sidebar-wrap", may also belong to the frame around everything.
+    """
     if name == "header" and in_article:  # an article's own header is its headline
-        return False
+        return 0
     if name in ASIDE:
-        return True
-    if not attributes or name in ARTICLE or name in ("body", "html"):
-        return False
+        return FIRM
+    loose = LOOSE if name == "form" else 0  # some sites put the whole page into one
+    if not attributes or name in ("body", "html", "main"):
+        return loose
     named = {found[1].lower(): (found[2] or found[3] or found[4] or "").lower().split() for found in _NAMED.finditer(attributes)}
-    if name in TITLED or "section" in named.get("class", ()):
-        named.pop("id", None)
+    ids = named.pop("id", [])
     names = {x for given in named.values() for x in given}
-    if in_article:
-        return not names.isdisjoint(ASIDE_IN_ARTICLE)
-    # Names like "has-sidebar" tell what the frame around the text has beside it.
-    return any(word in ASIDE_NAMES for x in names if not x.startswith(("has-", "no-", "with-")) for word in _WORD.split(x))
+    if name == "section" or "section" in names:  # such ids are often made from a heading's words
+        names |= COMMENTS.intersection(ids)
+    elif name not in HEADINGS:
+        names.update(ids)
+    if name == "article":
+        return 0 if names.isdisjoint(COMMENTS) else FIRM
+    if not names.isdisjoint(ASIDE_NAMES - {"header"} if in_article else ASIDE_NAMES):
+        return FIRM
+    if in_article and not names.isdisjoint(ASIDE_IN_ARTICLE):
+        return FIRM
+    if in_article and name not in CONTAINERS:
+        return loose
+    telling = ASIDE_NAMES - OWN_WORDS if in_article else ASIDE_NAMES
+    for x in names:
+        words = _WORD.split(x)
+        # Names like "has-sidebar" tell what the frame around the text has beside it.
+        if words[0] not in ("has", "no", "with") and not telling.isdisjoint((words[0], words[-1]) if in_article else words):
+            return LOOSE if NEVER_FRAME.isdisjoint((words[0], words[-1])) else FIRM
+    return loose
+
+
+class _Loose:
+    """An open or closed element that is left out unless it turns out to hold the page's text."""
+
+    def __init__(self, around: _Loose | None, in_article: bool):
+        self.around, self.in_article, self.weight, self.kept = around, in_article, 0, False
 
 
 def text_lines(html: str | None) -> list[tuple[str, int]]:
     """Text blocks of a page with white space made single, each with the number of its outermost article, or 0.
 
-    Content of menus, forms, notices and the like is left out. An element that
-    is never closed ends with the element around it.
+    Content of menus, forms, notices and the like is left out. Where only a part
+    of a name speaks for that, an element stays if it holds the main element, an
+    article's headline, or more than half of the page's text. An element that is
+    never closed ends with the element around it, and a tag without an end is text.
     """
     html = html or ""
-    lines: list[tuple[str, int]] = []
+    found_lines: list[tuple[str, int, _Loose | None]] = []
     parts: list[str] = []
-    path: list[tuple[str, bool]] = []  # open elements, with whether each starts something to leave out
+    # Open elements, each with whether it is left out, and the innermost loose one around it.
+    path: list[tuple[str, bool, _Loose | None]] = []
+    still_open: Counter[str] = Counter()
+    all_loose: list[_Loose] = []
+    loose: _Loose | None = None
     hidden = article = number = at = 0
+    token = _TOKEN
 
     def close() -> None:
         if parts:
             line = " ".join(unescape("".join(parts)).split())
             if line:
-                lines.append((line, number if article else 0))
+                found_lines.append((line, number if article else 0, loose))
             parts.clear()
 
-    while found := _TOKEN.search(html, at):
+    while found := token.search(html, at):
+        if found[2] and not found[4]:
+            if token is _WITHOUT_QUOTES:
+                break
+            token = _WITHOUT_QUOTES  # a quotation mark is missing, so the others can't be relied on
+            continue
         if not hidden and found.start() > at:
             parts.append(html[at:found.start()])
         at, name = found.end(), (found[2] or "").lower()
@@ -108,28 +155,49 @@ def text_lines(html: str | None) -> list[tuple[str, int]]:
         elif name == "br" and not hidden:
             parts.append(" ")
         if found[1]:
-            if any(name == open_name for open_name, _ in path):
-                while path:
-                    open_name, was_hidden = path.pop()
-                    hidden -= was_hidden
-                    article -= open_name in ARTICLE
-                    if open_name == name:
-                        break
+            while still_open[name]:
+                open_name, was_hidden, around = path.pop()
+                still_open[open_name] -= 1
+                hidden -= was_hidden
+                article -= open_name in ARTICLE
+                if around is not loose:
+                    close()
+                    loose = around
+                if open_name == name:
+                    break
         elif name in _RAW:
             ending = _RAW[name].search(html, at)
-            if name == "textarea" or name == "title" or name in HIDDEN:
-                at = ending.end() if ending else len(html)
+            at = ending.end() if ending else len(html)
         elif name not in VOID and not found[3].endswith("/"):
-            leaves_out = name in HIDDEN or _is_aside(name, found[3], article > 0)
-            path.append((name, leaves_out))
-            hidden += leaves_out
+            aside = FIRM if name in HIDDEN else _is_aside(name, found[3], article > 0)
+            path.append((name, aside == FIRM, loose))
+            still_open[name] += 1
+            hidden += aside == FIRM
+            if aside == LOOSE:
+                close()
+                loose = _Loose(loose, article > 0)
+                all_loose.append(loose)
+            elif loose and not hidden and (name == "main" or name == "h1" and loose.in_article):
+                loose.kept = True
             if name in ARTICLE:
                 number += not article
                 article += 1
     if not hidden:
         parts.append(html[at:])
     close()
-    return lines
+
+    for line, _, within in found_lines:
+        if within:
+            within.weight += max(len(line) - LABEL, 0)
+    total = sum(max(len(line) - LABEL, 0) for line, _, _ in found_lines)
+    for element in reversed(all_loose):  # inner elements come after those around them
+        element.kept |= 2 * element.weight > total
+        if element.around:
+            element.around.weight += element.weight
+            element.around.kept |= element.kept
+    for element in all_loose:
+        element.kept &= element.around is None or element.around.kept
+    return [(line, article_number) for line, article_number, within in found_lines if within is None or within.kept]
 
 
 def _article_alone(lines: list[tuple[str, int]]) -> bool:
@@ -142,6 +210,13 @@ def _article_alone(lines: list[tuple[str, int]]) -> bool:
 
 def common_lines(page: list[int], other: list[int]) -> list[int]:
     """Places in ``page`` of a longest common subsequence with ``other``."""
+    same = next((n for n, (x, y) in enumerate(zip(page, other)) if x != y), min(len(page), len(other)))
+    if same:  # equal beginnings belong to some longest one, and so do equal ends
+        return [*range(same), *(same + n for n in common_lines(page[same:], other[same:]))]
+    ends_alike = next((n for n, (x, y) in enumerate(zip(reversed(page), reversed(other))) if x != y), min(len(page), len(other)))
+    if ends_alike:
+        left = len(page) - ends_alike
+        return [*common_lines(page[:left], other[:len(other) - ends_alike]), *range(left, len(page))]
     places: dict[int, list[int]] = {}
     for n, line in enumerate(other):
         places.setdefault(line, []).append(n)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import time
 from pathlib import Path
 
 from procura.llm.chat import format_chats, read_chats
@@ -26,6 +27,35 @@ def test_article_keeps_its_header_and_titled_sections():
     assert text_lines('<div class="has-sidebar">text<div class="left-sidebar">no</div></div>') == [("text", False)]
 
 
+def test_wrappers_named_after_a_sidebar_keep_the_article():
+    story = "<h1>Title</h1><p>A story that is longer than all that stands around it on this page.</p>"
+    expected = ["Title", "A story that is longer than all that stands around it on this page."]
+    for before, after in (('<div class="content-sidebar-wrap"><main><article>', "</article></main></div>"), ("<form id=page>", "</form>"),
+                          ('<div class="layout sidebar-right">', "</div>"), ('<article><div class="hero-banner">', "</div></article>")):
+        page = f'{before}{story}<div class="right-sidebar">Other stories</div>{after}<div class="main-menu">Home</div>'
+        assert [line for line, _ in text_lines(page)] == expected, before
+
+
+def test_comments_and_notices_inside_an_article_go():
+    others = ['<li class="comment">', '<div class="user-comments">', '<div id="respond">', '<ul class="menu">', '<div class="notice">',
+              '<div class="cookie-consent">', '<div class="banner">', '<div class="popup">', '<section id="comments">',
+              '<article class="comment-body comment">']
+    for tag in others:
+        name = tag[1:].split()[0]
+        page = f'<article><p>Text</p>{tag}<p>What a reader said about it, at more length than the story has.</p></{name}><p class="market-share">End</p>'
+        assert [line for line, _ in text_lines(page)] == ["Text", "End"], tag
+
+
+def test_broken_and_deep_markup_takes_linear_time():
+    start = time.process_time()
+    assert text_lines("<p>x</p>" + "a <b " * 200_000)[0] == ("x", 0)
+    assert text_lines("<b title='" * 100_001 + "<p>x</p>")[-1][0].endswith("x")
+    assert text_lines("<div>" * 50_000 + "x" + "</p>" * 50_000) == [("x", 0)]
+    assert text_lines("<! " * 100_000) == []
+    assert common_lines([7] * 20_000, [7] * 20_001) == list(range(20_000))
+    assert time.process_time() - start < 20
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert common_lines([1, 2, 3, 4, 1], [2, 9, 4, 1]) == [1, 3, 4]
     assert common_lines([], [1]) == common_lines([1], []) == []
