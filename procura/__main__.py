@@ -18,7 +18,8 @@ import sys
 MODULES = ("procura.plans.vendors", "procura.plans.items", "procura.plans.contracts",
            "procura.plans.spend", "procura.plans.prices", "procura.plans.history",
            "procura.plans.lineage", "procura.plans.supplier_matching",
-           "procura.plans.taxonomy", "procura.plans.terms", "procura.plans.parts", "procura.quality.jobs",
+           "procura.plans.taxonomy", "procura.plans.terms", "procura.plans.parts",
+           "procura.plans.price_history", "procura.plans.price_model", "procura.plans.supplier_spend", "procura.quality.jobs",
            "procura.streaming.stream_jobs")
 
 
