@@ -37,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Ids may repeat or be null, so a 64-bit fingerprint of id and text tells rows
     apart. Of rows that agree in both, one stays.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text", F.struct("*").alias("doc"))
     groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")) \
         .groupBy(F.col("doc_id").alias("row_key"), "component_id").count()
     rows = stored(groups.join(keyed.select("row_key", "doc_id").distinct(), "row_key"), "groups")
@@ -47,7 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     repeated = rows.where("count > 1").select("row_key")
     once = keyed.join(copies.union(repeated), "row_key", "left_anti")
     one_of_repeated = keyed.join(repeated.join(copies, "row_key", "left_anti"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return once.unionByName(one_of_repeated).select(docs.columns)
+    return once.unionByName(one_of_repeated).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
