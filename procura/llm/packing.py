@@ -96,7 +96,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     most ``capacity`` rows. Ranks within a frequent length are counted in parts,
     so that no task sees all of its rows. A piece without a length between 1 and
     ``capacity`` gets no place (null); repeated rows get a place each; an empty
-    table stays empty; further columns are kept.
+    table stays empty; further columns are kept, except older ones of the two names.
     """
     spark = pieces.sparkSession
     fits = F.col("length").between(1, capacity)
@@ -105,7 +105,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     parts = spark.createDataFrame([(n, -(-c // ROWS_PER_RANKING)) for n, c in counts.items()],
                                   "length long, parts long")
 
-    keyed = pieces.join(F.broadcast(parts), "length", "left").withColumn(
+    # Whole rows travel in one column, so theirs can have any names.
+    kept = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    rows = pieces.select("doc_id", "piece", "length", F.struct(*[pieces[c] for c in kept]).alias("row"))
+    keyed = rows.join(F.broadcast(parts), "length", "left").withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "piece"), F.col("parts")))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = keyed.where(fits).groupBy("length", "part").count().select(
@@ -119,6 +122,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                          & (F.col("rank") < F.col("end_rank")), "left")
     place = F.col("rank") - F.col("first_rank")
     return placed.select(
-        *[pieces[c] for c in pieces.columns],
+        "row.*",
         (F.col("first_sequence") + F.floor(place / F.col("per_sequence"))).alias("sequence_id"),
         (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"))

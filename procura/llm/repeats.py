@@ -67,8 +67,11 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = max(1, math.ceil(total / BATCH_BYTES))
     bits = max(0, math.ceil(math.log2(max(1, total / 6 / GROUP_KEYS))))
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    keyed = docs.select(*columns, F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch_of_documents"))
+    columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
+    dealt = "batch_of_documents"  # a name that no column has
+    while dealt in map(str.lower, columns):
+        dealt += "_"
+    keyed = docs.select(*columns, F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias(dealt))
 
     def suffixes(table: pa.Table) -> pa.Table:
         batch = _Batch(table, size)
@@ -77,7 +80,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
         spans = [(n, a, b) for n, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())) if b > a]
         return pa.table({
             "prefix": pa.array([n for n, _, _ in spans], pa.int64()),
-            "batch": pa.array([table.column("batch_of_documents")[0].as_py()] * len(spans), pa.int64()),
+            "batch": pa.array([table.column(dealt)[0].as_py()] * len(spans), pa.int64()),
             "keys": pa.array([_packed(batch.distinct[a:b]) for _, a, b in spans], pa.binary()),
             "owners": pa.array([_packed(batch.first_owner[a:b]) for _, a, b in spans], pa.binary())})
 
@@ -93,7 +96,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
         later[order] = owners[order] > least
         cuts = [0, *np.cumsum(sizes).tolist()]
         found = [keys[a:b][later[a:b]] for a, b in zip(cuts, cuts[1:])]
-        return pa.table({"batch_of_documents": table.column("batch"), "keys": pa.array(map(_packed, found), pa.binary())})
+        return pa.table({dealt: table.column("batch"), "keys": pa.array(map(_packed, found), pa.binary())})
 
     def cut(documents: pa.Table, repeated: pa.Table) -> pa.Table:
         batch = _Batch(documents, size)
@@ -118,7 +121,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
 
     schema = StructType([*docs.select(columns).schema, StructField("n_words", LongType()),
                          StructField("n_removed", LongType())])
-    by_batch = keyed.groupBy("batch_of_documents")
+    by_batch = keyed.groupBy(dealt)
     groups = by_batch.applyInArrow(suffixes, "prefix long, batch long, keys binary, owners binary")
-    repeated = groups.groupBy("prefix").applyInArrow(deep_nodes, "batch_of_documents long, keys binary")
-    return by_batch.cogroup(repeated.groupBy("batch_of_documents")).applyInArrow(cut, schema)
+    repeated = groups.groupBy("prefix").applyInArrow(deep_nodes, f"{dealt} long, keys binary")
+    return by_batch.cogroup(repeated.groupBy(dealt)).applyInArrow(cut, schema)

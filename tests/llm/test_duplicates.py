@@ -54,6 +54,15 @@ def test_repeats_equal_brute_force(spark, texts):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_columns_of_any_name_are_kept(spark):
+    docs = spark.sql("select id doc_id, 'a b' text, 'x' batch_of_documents, 'y' N_words, 'z' row_key from range(3)")
+    left = remove_repeats(docs)
+    assert left.columns == ["doc_id", "text", "batch_of_documents", "row_key", "n_words", "n_removed"]
+    assert {(r.batch_of_documents, r.row_key, r.n_words) for r in left.collect()} == {("x", "z", 2)}
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(0, "a b", "x", "y", "z")]
+
+
 def test_near_duplicates_equal_brute_force(spark, texts):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     sets = {}

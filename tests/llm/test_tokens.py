@@ -74,6 +74,9 @@ def test_pieces_and_places(spark, definition):
     odd = spark.createDataFrame([(1, 0, None), (2, 0, 17), (3, 0, 0), (4, 0, 5)], "doc_id long, piece int, length long")
     assert {r.doc_id: r.offset for r in pack(odd, 16).collect()} == {1: None, 2: None, 3: None, 4: 0}
     assert pack(odd.limit(0), 16).count() == 0
+    clashing = pack(odd.selectExpr("*", "'x' part", "'y' rank", "'z' of_length", "0 offset"), 16)
+    assert clashing.columns == ["doc_id", "piece", "length", "part", "rank", "of_length", "sequence_id", "offset"]
+    assert {(r.part, r.rank, r.of_length) for r in clashing.collect()} == {("x", "y", "z")}
 
 
 def test_totals_follow_inserts_revisions_deletes_and_repeated_batches(spark, definition, tmp_path):
