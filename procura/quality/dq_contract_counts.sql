@@ -17,7 +17,9 @@ dflt AS (SELECT * FROM plant QUALIFY row_number() OVER (PARTITION BY plant_code
 located AS (
     SELECT ci.*,
            CASE WHEN o.plant_code IS NOT NULL THEN o.bg_name ELSE d.bg_name END AS bg_name,
-           CASE WHEN o.plant_code IS NOT NULL THEN o.bau_activity ELSE d.bau_activity END AS bau_activity
+           CASE WHEN o.plant_code IS NOT NULL THEN o.bau_activity ELSE d.bau_activity END AS bau_activity,
+           EXISTS (SELECT 1 FROM material_record m WHERE m.record = 'plant_material' AND m.is_obsolete_material
+                   AND m.plant_code = ci.plant_code AND m.material = ci.material) AS obsolete
     FROM ci JOIN dflt d ON d.plant_code = ci.plant_code
     LEFT JOIN plant o ON o.plant_code = ci.plant_code AND o.source = ci.source),
 parented AS (
@@ -75,7 +77,7 @@ v AS (
                    WHEN 'contract_open_item_uniqueness' THEN CASE WHEN coalesce(open_items <= 1, false) THEN 1 ELSE 0 END
                    WHEN 'contract_material_group_consistency' THEN CASE WHEN coalesce(material IS NOT NULL AND ((mg_nulls = 0 AND mg_min = mg_max) OR mg_nulls = mg_rows), false) THEN 1 ELSE 0 END
                    WHEN 'contract_vendor_block_consistency' THEN CASE WHEN coalesce(has_vendor IS NULL OR NOT vendor_blocked OR deleted IS NOT NULL, false) THEN 1 ELSE 0 END
-                   WHEN 'contract_obsolete_material_consistency' THEN CASE WHEN coalesce(true, false) THEN 1 ELSE 0 END
+                   WHEN 'contract_obsolete_material_consistency' THEN CASE WHEN NOT obsolete OR deleted IS NOT NULL THEN 1 ELSE 0 END
                    WHEN 'contract_parent_deletion_consistency' THEN CASE WHEN coalesce(doc_type = 'ZRA', false) THEN NULL ELSE CASE WHEN coalesce((deleted IS NULL) = (p_deleted IS NULL), false) THEN 1 ELSE 0 END END
                    WHEN 'contract_parent_shipping_consistency' THEN CASE WHEN coalesce(doc_type = 'ZRA', false) THEN NULL ELSE CASE WHEN coalesce(shipping IS NOT DISTINCT FROM p_shipping, false) THEN 1 ELSE 0 END END
                    WHEN 'contract_parent_self_billing_consistency' THEN CASE WHEN coalesce(doc_type = 'ZRA', false) THEN NULL ELSE CASE WHEN coalesce(self_billing IS NOT DISTINCT FROM p_self_billing, false) THEN 1 ELSE 0 END END

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from procura.config import DEFAULT_CONFIG, PurchasingConfig
 from procura.functions import join_skip_nulls
 from procura.operators import add_null_columns, latest_per_key, null_safe_join, top_per_group
+from procura.plans.common import records_of
 from procura.plans.contracts import (
     CONTRACT_ITEM_COLUMNS, contract_items, with_parent, with_vendor,
 )
@@ -90,8 +91,9 @@ def _verdict_columns(df: DataFrame) -> list[str]:
 
 # --- contracts -------------------------------------------------------------------------
 
-def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame, groups: list[str]) -> DataFrame:
-    """Contract items with plant, parent item, vendor and group statistics.
+def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame, groups: list[str],
+                           plant_material: DataFrame | None = None) -> DataFrame:
+    """Contract items with plant, parent item, vendor, whether their material is obsolete at the plant, and group statistics.
 
     Parents are drawn from items at a known plant. Group statistics are taken
     per business group, as each group is scored on its own; rows of groups
@@ -99,6 +101,11 @@ def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame
     """
     known_plants = F.broadcast(plant.select("plant_code").distinct())
     located = with_parent(resolve_plant(items, plant, how="left"), items.join(known_plants, "plant_code", "left_semi"))
+    if plant_material is None:
+        located = located.withColumn("is_obsolete_material", F.lit(None).cast("boolean"))
+    else:
+        obsolete = plant_material.groupBy("plant_code", "material").agg(F.max("is_obsolete_material").alias("is_obsolete_material"))
+        located = located.join(obsolete, ["plant_code", "material"], "left")
     located = materialize(with_vendor(located, vendor))
     # Open items per material, vendor, plant and type; material-group spread per
     # material, rolled up from those groups. Both reach the rows in one join.
@@ -111,19 +118,20 @@ def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame
         F.min("__g_min").alias("__mg_min"), F.max("__g_max").alias("__mg_max"),
         F.sum("__g_nulls").alias("__mg_nulls"), F.sum("__g_rows").alias("__rows"))
     stats = null_safe_join(groups.select(*open_keys, "__open_items"), per_material, ["material", "bg_name"])
-    located = null_safe_join(located, stats, open_keys)
-    return located.withColumn("is_obsolete_material", F.lit(None).cast("boolean"))
+    return null_safe_join(located, stats, open_keys)
 
 
 def dq_contract_controls(items: DataFrame, registry: DataFrame, plant: DataFrame, vendor: DataFrame,
-                         run_at: dt.datetime | None = None,
-                         cfg: PurchasingConfig = DEFAULT_CONFIG) -> DataFrame:
+                         run_at: dt.datetime | None = None, cfg: PurchasingConfig = DEFAULT_CONFIG,
+                         plant_material: DataFrame | None = None) -> DataFrame:
     """Contract items scored against the live contract controls per business group.
 
     Every item has a row; items that no control applies to have null verdicts.
+    ``plant_material`` says which materials are obsolete at which plant; without
+    it, none is taken to be.
     """
     groups = business_groups(registry)
-    prepared = contract_scoring_input(items, plant, vendor, groups)
+    prepared = contract_scoring_input(items, plant, vendor, groups, plant_material)
     live = live_for_dataset(registry, CONTRACT_DATASET, by_group=True, cfg=cfg)
     scored = apply_controls(prepared, live, contract_rules(cfg), "bg_name", run_at)
     item_columns = [c if c != "source" else F.col("source").alias("source_system")
@@ -223,7 +231,8 @@ def remediation_assertions(issues: DataFrame, dataset: str) -> DataFrame:
 
 def dq_contract_controls_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return dq_contract_controls(contract_items(t.po_header, t.po_item), t.control_registry, t.plant, t.vendor)
+    return dq_contract_controls(contract_items(t.po_header, t.po_item), t.control_registry, t.plant, t.vendor,
+                                plant_material=records_of(t["material_record"], "plant_material", "plant_code", "material", "is_obsolete_material"))
 
 
 def dq_contract_remediation_job(spark: SparkSession, base: str) -> DataFrame:
