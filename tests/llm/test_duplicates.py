@@ -11,7 +11,7 @@ from corpus_pipeline import keep_one_of_each_group
 from procura.llm.components import components
 from procura.llm.near_duplicates import near_duplicates
 from procura.llm.repeats import remove_repeats
-from procura.llm.vectors import similar_vectors
+from procura.llm.vectors import meetings, similar_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -110,3 +110,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = dict(components(spark.createDataFrame(links, "a long, b long").repartition(8)).collect())
     assert found == {n: 10 for n in range(11, 61)} | {n: 100 for n in range(101, 140)}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_vectors_travel_once_for_each_block_and_pairs_meet_once(spark):
+    assigned = spark.createDataFrame([(n % 3, [0, 1, 2], n, 1, b"") for n in range(90)],
+                                     "cell long, meets array<long>, vec_id long, copies long, vector binary")
+    rows = meetings(assigned, 10).collect()
+    assert len(rows) == 90 * 9
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.low, r.high), []).append((r.vec_id, r.block))
+    met = [(min(a, b), max(a, b)) for (low, high), some in groups.items() for a, x in some if x == low
+           for b, y in some if y == high and (low < high or a < b)]
+    assert sorted(met) == [(a, b) for a in range(90) for b in range(a + 1, 90)]
