@@ -89,8 +89,12 @@ def with_parent(items: DataFrame, among: DataFrame | None = None) -> DataFrame:
         F.col("source").alias("__p_source"), F.col("doc_id").alias("__p_doc"),
         F.col("item_id").alias("__p_item"), F.lit(True).alias("parent_exists"),
         *[F.col(c).alias(f"parent_{c}") for c in compared])
-    cond = ((items["source"] == parents["__p_source"]) & (items["parent_doc"] == parents["__p_doc"])
-            & (items["parent_item"] == parents["__p_item"]))
+    # Most items have no parent. Their own document stands in for it, so that they do not all meet in one task;
+    # without an item number they match nothing.
+    has_parent = items["parent_doc"].isNotNull() & items["parent_item"].isNotNull()
+    cond = ((items["source"] == parents["__p_source"])
+            & (F.when(has_parent, items["parent_doc"]).otherwise(items["doc_id"]) == parents["__p_doc"])
+            & (F.when(has_parent, items["parent_item"]) == parents["__p_item"]))
     return items.join(parents, cond, "left").drop("__p_source", "__p_doc", "__p_item")
 
 

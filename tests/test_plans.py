@@ -94,3 +94,22 @@ def test_lines_of_a_hot_vendor_are_split(spark):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     assert len(rows) == rows["id"].nunique() == 200_000 and rows["__has_vendor"].all()
     assert "skew=true" in plan
+
+
+def test_items_without_a_parent_are_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        columns = ["tax_code", "incoterms", "payment_terms", "deleted", "shipping", "self_billing"]
+        items = spark.range(400).select(
+            F.lit("EP1").alias("source"), F.col("id").cast("string").alias("doc_id"), F.lit("10").alias("item_id"),
+            F.when(F.col("id") % 100 == 1, "0").alias("parent_doc"), F.when(F.col("id") % 100 < 2, "10").alias("parent_item"),
+            *[F.lit("x").alias(c) for c in columns])
+        joined = contracts.with_parent(items)
+        assert joined.where("parent_exists").count() == 4
+        assert max(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()) < 400 * 0.9
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
