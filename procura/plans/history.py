@@ -14,6 +14,7 @@ few partitions however long the history is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,16 +33,19 @@ VERSION_KEY = [*ITEM_KEY, "extracted_at"]
 BLOCK_CHARACTERS = 4
 
 
-def item_history(po_item: DataFrame) -> DataFrame:
+def item_history(po_item: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Validity periods of every item, from all its versions.
 
     ``valid_to`` is the start of the next period and null for the current one.
     ``changed_columns`` names, in ascending order, what changed at the start of a
-    period. Repeated rows count once, and null equals null.
+    period. Repeated rows count once, and null equals null. ``dealt_by`` names
+    columns that are the same in all rows of an item and that rows are already
+    partitioned by, so that they need not move again.
     """
-    versions = po_item.dropDuplicates(VERSION_KEY)
-    order = Window.partitionBy(*ITEM_KEY).orderBy("extracted_at")
+    order = Window.partitionBy(*dealt_by, *ITEM_KEY).orderBy("extracted_at")
     first = F.row_number().over(order) == 1
+    repeated = ~first & F.col("extracted_at").eqNullSafe(F.lag("extracted_at").over(order))
+    versions = po_item.withColumn("repeated", repeated).where("not repeated").drop("repeated")
     differing = F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(order)), F.lit(c)) for c in sorted(VALUES)])
     changed = versions.withColumns({"first": first, "changed_columns": F.array_compact(differing)}) \
         .where(F.col("first") | (F.size("changed_columns") > 0))
@@ -69,13 +73,17 @@ def load_versions(batch: DataFrame, root: str) -> None:
     spark = batch.sparkSession
     rows = batch.select(*PO_ITEM_COLUMNS, _documents())
     touched = rows.select("documents").distinct()
-    new = rows.dropDuplicates(VERSION_KEY)
+    both = rows.withColumn("known", F.lit(False))
     if read_if_exists(spark, f"{root}/versions") is not None:
-        known = spark.read.schema(rows.schema).parquet(f"{root}/versions")
-        new = new.join(known.join(touched, "documents", "left_semi"), VERSION_KEY, "left_anti")
-    new.select(*rows.columns).repartition("documents").write.mode("append").partitionBy("documents").parquet(f"{root}/versions")
+        known = spark.read.schema(rows.schema).parquet(f"{root}/versions").join(touched, "documents", "left_semi")
+        keys = known.select("documents", *VERSION_KEY, F.lit(True).alias("known"))
+        both = both.unionByName(keys, allowMissingColumns=True)
+    # Rows move once, to the task that writes their documents; all else happens there.
+    same = Window.partitionBy("documents", *VERSION_KEY).orderBy(F.desc("known"))
+    new = both.repartition("documents").withColumn("place", F.row_number().over(same)).where("place = 1 and not known")
+    new.select(*rows.columns).write.mode("append").partitionBy("documents").parquet(f"{root}/versions")
     versions = spark.read.schema(rows.schema).parquet(f"{root}/versions").join(touched, "documents", "left_semi")
-    item_history(versions.select(*rows.columns)).repartition("documents") \
+    item_history(versions.select(*rows.columns).repartition("documents"), ["documents"]) \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("documents").parquet(f"{root}/history")
 
 

@@ -96,3 +96,9 @@ def test_current_periods_hold_the_current_items(spark, odd):
     current = item_history(items).where("is_current")
     latest = items.groupBy("source", "doc_id", "item_id").agg(F.max("extracted_at"))
     assert current.count() == latest.count()
+
+
+def test_rows_dealt_by_document_do_not_move_again(spark, odd):
+    items = Tables(spark, odd).po_item.withColumn("documents", F.substring("doc_id", 1, 6))
+    plan = item_history(items.repartition("documents"), ["documents"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
