@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.llm.components import components
@@ -125,21 +125,57 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         .mapInArrow(confirm, "a long, b long")
 
 
-def _links_between_groups(crowded: DataFrame, groups: DataFrame, sketched: DataFrame, texts: DataFrame, size: int,
-                          percent: int, least: float) -> DataFrame:
+def _still_apart(grouped: DataFrame) -> DataFrame:
+    """Rows ``(bucket, doc_id, in_group)`` of buckets that hold several groups, with the smallest of these as ``low``."""
+    mixed = grouped.groupBy("bucket").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high")
+    return grouped.join(mixed.select("bucket", "low"), "bucket")
+
+
+def by_first_shingles(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(bucket, doc_id, in_group)``: members of different groups that are similar enough share a bucket.
+
+    In any common order of shingles, two similar sets share one of their first
+    ones: of 100 shingles at 75 percent, one of the first 26. Shingles that only one
+    group has come first and need no bucket, then rare ones. So a line that very
+    many texts share brings together only texts with little else.
+    """
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_steps(batches):
+            sets = shingle_sets(batch.column("text"), size)
+            counts = np.array([len(s) for s in sets])
+            rows = np.repeat(np.arange(len(sets)), counts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(rows)), batch.column("in_group").take(pa.array(rows)),
+                 pa.array(counts[rows]), pa.array(np.concatenate(sets).view(np.int64))],
+                names=["doc_id", "in_group", "n", "bucket"])
+
+    listed = stored(members.join(texts.select("doc_id", "text"), "doc_id").mapInArrow(
+        list_shingles, "doc_id long, in_group long, n long, bucket long"), "shingles")
+    common = listed.groupBy("bucket").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high"),
+                                          F.count("*").alias("texts")).where("low < high").select("bucket", "texts")
+    of_text = Window.partitionBy("doc_id")
+    ranked = listed.join(common, "bucket").select(
+        "bucket", "doc_id", "in_group", "n", F.count("*").over(of_text).alias("n_common"),
+        F.row_number().over(of_text.orderBy("texts", "bucket")).alias("rank"))
+    first = F.floor(F.col("n") * (100 - percent) / 100) + 1
+    return ranked.where(F.col("n") - F.col("n_common") + F.col("rank") <= first).select("bucket", "doc_id", "in_group")
+
+
+def _links_between_groups(crowded: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between members of shared buckets that are still in different groups.
 
-    Groups that meet in buckets form a neighbourhood. Members outside its largest
-    group are compared with all others of other groups, in blocks: a task sees at
-    most ``BLOCK`` documents of either side and returns links, not pairs. The
-    likeliest partners come first, and two groups are done once they are linked.
+    Sharing a frequent line is enough to meet in a bucket, so members are first
+    dealt anew by the shingles that they would have to share. Groups that still
+    meet form a neighbourhood. Members outside its largest group are compared with
+    all others of other groups, in blocks: a task sees at most ``BLOCK`` documents of
+    either side and returns links, not pairs. Two groups are done once they are linked.
     """
     grouped = crowded.select("bucket", F.col("b").alias("doc_id")) \
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("in_group"))
-    apart = grouped.groupBy("bucket").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")) \
-        .where("low < high").select("bucket", "low")
-    apart = stored(grouped.join(apart, "bucket"), "apart")
+    apart = stored(_still_apart(grouped), "apart")
+    apart = by_first_shingles(apart.select("doc_id", "in_group").distinct(), texts, size, percent)
+    apart = stored(_still_apart(apart), "apart")
     near = components(apart.select("in_group", "low").distinct()).withColumnRenamed("node", "in_group")
     members = apart.select("doc_id", "in_group").distinct().join(near, "in_group", "left") \
         .select("doc_id", "in_group", F.coalesce("component", "in_group").alias("near"))
@@ -150,34 +186,32 @@ def _links_between_groups(crowded: DataFrame, groups: DataFrame, sketched: DataF
     sizes = sizes.select("near", "largest", F.ceil(F.col("all") / BLOCK).alias("blocks"),
                          F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("outer_blocks"))
     placed = members.join(sizes, "near").withColumn("outer", F.col("in_group") != F.col("largest")) \
-        .join(sketched, "doc_id").join(texts.select("doc_id", "text"), "doc_id")
+        .join(texts.select("doc_id", "text"), "doc_id")
 
     def dealt(rows: DataFrame, outer: bool) -> DataFrame:
         """Each row in its own block of one side, for every block of the other."""
         own, other = ("outer_blocks", "blocks") if outer else ("blocks", "outer_blocks")
-        return rows.select("near", "doc_id", "in_group", F.lit(outer).alias("outer"), "n_shingles", "sketch", "text",
+        return rows.select("near", "doc_id", "in_group", F.lit(outer).alias("outer"), "text",
                            F.pmod(F.xxhash64("doc_id"), own).alias("own"),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias("other")) \
             .withColumns({"block": F.col("other" if outer else "own"), "outer_block": F.col("own" if outer else "other")}) \
             .drop("own", "other")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, group, counts, outer = (table.column(c).to_numpy() for c in ("doc_id", "in_group", "n_shingles", "outer"))
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u2").reshape(-1, REGISTERS)
+        ids, group, outer = (table.column(c).to_numpy() for c in ("doc_id", "in_group", "outer"))
         sets = shingle_sets(table.column("text").combine_chunks(), size)
-        group, inner, found = group.copy(), np.flatnonzero(~outer), []
+        ends = np.cumsum([0, *map(len, sets)])
+        names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        counts, group, found = np.diff(ends), group.copy(), []
         for n in np.flatnonzero(outer).tolist():
-            left = inner[group[inner] != group[n]]
-            similar = estimate(sketch[left], sketch[n:n + 1], counts[left].astype(float), np.full(len(left), float(counts[n])))
-            left, step = left[np.argsort(-similar, kind="stable")][:int((similar >= least).sum())], 8
-            while len(left):
-                for m in left[:step].tolist():
-                    shared = len(np.intersect1d(sets[n], sets[m], assume_unique=True))
-                    if group[m] != group[n] and 100 * shared >= percent * (counts[n] + counts[m] - shared):
-                        found.append((ids[n], ids[m]))
-                        group[group == group[m]] = group[n]
-                left, step = left[step:], 8 * step
-                left = left[group[left] != group[n]]
+            own = np.zeros(len(names), bool)
+            own[codes[ends[n]:ends[n + 1]]] = True
+            shared = np.diff(np.concatenate([[0], np.cumsum(own[codes])])[ends])
+            alike = np.flatnonzero(~outer & (group != group[n]) & (shared > 0)
+                                   & (100 * shared >= percent * (counts + counts[n] - shared)))
+            linked, firsts = np.unique(group[alike], return_index=True)
+            found += [(ids[n], ids[m]) for m in alike[firsts].tolist()]
+            group[np.isin(group, linked)] = group[n]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     both = dealt(placed, False).union(dealt(placed.where("outer"), True))
@@ -221,7 +255,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFr
     links = stored(_confirmed(pairs, texts, size, percent), "confirmed")
     groups = components(links)
 
-    more = stored(_links_between_groups(crowded, groups, distinct, texts, size, percent, least), "confirmed")
+    more = stored(_links_between_groups(crowded, groups, texts, size, percent), "confirmed")
     groups = components(links.union(more))
 
     return members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(

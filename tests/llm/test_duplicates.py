@@ -6,10 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
 from procura.llm.components import components
-from procura.llm.near_duplicates import near_duplicates
+from procura.llm.near_duplicates import by_first_shingles, near_duplicates
 from procura.llm.repeats import remove_repeats
 from procura.llm.vectors import meetings, similar_vectors
 
@@ -77,6 +78,18 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_only_share_a_frequent_line_are_not_compared(spark):
+    line = " ".join(f"line{n}" for n in range(16))
+    rows = [(n, f"{line} " + " ".join(f"own{n}x{k}" for k in range(9))) for n in range(200)]
+    rows += [(200, rows[7][1].replace("line0 ", "")), (201, f"{line} more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("in_group", F.col("doc_id"))
+    met = by_first_shingles(docs.select("doc_id", "in_group"), docs, 5, 75)
+    met = {tuple(r.ids) for r in met.groupBy("bucket").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).collect()}
+    assert {ids for ids in met if len(ids) > 1} == {(7, 200)}
+    groups = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert groups == {n: 7 if n == 200 else n for n in range(202)}
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     one, two, three, four = (" ".join(f"{x}{n}" for n in range(60)) for x in "abcd")
     rows = [(1, one), (1, one), (1, one + " more"), (2, one), (None, one), (None, two), (None, two), (3, three), (3, four), (4, four)]
