@@ -134,6 +134,10 @@ class WordBpe:
             out[word] = ids[::-1]
         return out
 
+    def word_bytes(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Token ids of each distinct word as little-endian unsigned 32-bit integers."""
+        return {w: np.array(ids, "<u4").tobytes() for w, ids in self.encode_words(words).items()}
+
 
 class RankedWordBpe(WordBpe):
     """The same encoding by merging bytes in rank order, which is fast where no trie is asked for.
@@ -157,14 +161,18 @@ class RankedWordBpe(WordBpe):
             name = "".join(self.symbol[b] for b in (raw[:-1] if ends else raw)) + END * ends
             self.of_rank[rank] = self.ids.get(name, -1)
         self.bytes_of = {ord(s): b for b, s in self.symbol.items()}
+        self.ends_word = np.array([self.tokens[i].endswith(END) for i in range(len(self.tokens))])
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+        return {w: np.frombuffer(ids, "<u4").tolist() for w, ids in self.word_bytes(words).items()}
+
+    def word_bytes(self, words: Iterable[str]) -> dict[str, bytes]:
         words = list(set(words))
         text = " ".join(w if w.isascii() else w.translate(self.bytes_of).encode("latin-1").decode() for w in words)
         ids = self.of_rank[self.ranked.encode_ordinary(text + " ")] if words else np.array([], int)
-        ends = np.flatnonzero(np.array([self.tokens[i].endswith(END) for i in range(len(self.tokens))])[ids]) + 1
-        flat, starts = ids.tolist(), [0, *ends[:-1].tolist()]
-        return {w: flat[a:b] for w, a, b in zip(words, starts, ends.tolist())}
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        flat = ids.astype("<u4").tobytes()
+        return {w: flat[a:b] for w, a, b in zip(words, [0, *ends[:-1]], ends)}
 
 
 class TextEncoder:
@@ -189,9 +197,12 @@ class TextEncoder:
         words = split_words(texts)
         if len(self.known) > self.keep:
             self.known, self.pieces_known = {}, {}
-        pieces = {raw: self._pieces(raw) for raw in words.vocabulary if raw not in self.known}
-        new = {p for some in pieces.values() for p in some if isinstance(p, str)} - self.pieces_known.keys()
-        self.pieces_known |= {w: np.array(ids, "<u4").tobytes() for w, ids in self.bpe.encode_words(new).items()}
+        unknown = [raw for raw in words.vocabulary if raw not in self.known]
+        plain = {raw: raw.lower() for raw in unknown if raw.isascii() and raw.isalpha()}  # most words: one piece each
+        pieces = {raw: self._pieces(raw) for raw in unknown if raw not in plain}
+        new = {p for some in pieces.values() for p in some if isinstance(p, str)}.union(plain.values()) - self.pieces_known.keys()
+        self.pieces_known |= self.bpe.word_bytes(new)
+        self.known |= {raw: self.pieces_known[word] for raw, word in plain.items()}
         for raw, some in pieces.items():
             self.known[raw] = b"".join(self.pieces_known[p] if isinstance(p, str) else p.to_bytes(4, "little")
                                        for p in some)

@@ -13,7 +13,7 @@ from procura.llm import queries
 from procura.llm.packing import pack, plan_sequences, token_pieces
 from procura.llm.token_rollup import changes, commit, count_tokens, totals
 from procura.llm.tokens import encode_documents
-from procura.llm.word_bpe import text_encoder
+from procura.llm.word_bpe import TextEncoder, text_encoder
 
 TEXTS = ["Hello world", None, "", " \t\n", "don't 12½ ΣΑΣ x\xa0y\x1cz", "a<|endoftext|>b <|startoftext|>",
          "Ça va? Straße İstanbul é", "word " * 30, "日本語 текст 😀😀", "Hello world", "x" * 300]
@@ -40,6 +40,14 @@ def test_ids_and_text_equal_the_library(definition, library, ranked):
         assert encoder.decode(ids) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_only_words_with_other_characters_are_split(definition, monkeypatch):
+    encoder, texts, split = TextEncoder(text_encoder(definition, True).bpe), pa.array(["Plain words, don't PLAIN"]), []
+    whole = encoder._pieces
+    monkeypatch.setattr(encoder, "_pieces", lambda raw: split.append(raw) or whole(raw))
+    assert encoder.encode(texts) == text_encoder(definition, False).encode(texts)
+    assert split == ["words,", "don't"]
+
+
 def test_encoding_keeps_repeated_and_null_rows(spark, definition):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     rows = encode_documents(docs, definition, decoded=True).collect()
