@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from procura.llm.words import Words, split_words, window_hashes, word_hashes
+from procura.llm.words import Words, free_memory, split_words, window_hashes, word_hashes
 
-# Bytes of text in one batch of documents, and keys in one group of suffixes, at about 6 bytes a word.
-BATCH_BYTES = 8 << 20
-GROUP_KEYS = 2_000_000
+# Bytes of text in one batch of documents, and keys in one group of suffixes, at about 6 bytes a word. A Python
+# worker needs some 25 times the text of its batch, beside what Spark itself holds on the same machine.
+BATCH_BYTES = 4 << 20
+GROUP_KEYS = 1_000_000
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -74,6 +75,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     keyed = docs.select(*columns, F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias(dealt))
 
     def suffixes(table: pa.Table) -> pa.Table:
+        free_memory()  # of the group before
         batch = _Batch(table, size)
         group = (batch.distinct >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(batch.distinct), int)
         cuts = np.searchsorted(group, np.arange((1 << bits) + 1))
@@ -85,6 +87,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
             "owners": pa.array([_packed(batch.first_owner[a:b]) for _, a, b in spans], pa.binary())})
 
     def deep_nodes(table: pa.Table) -> pa.Table:
+        free_memory()
         keys = [_unpacked(raw) for raw in table.column("keys").to_pylist()]
         owners = np.concatenate([_unpacked(raw, np.int64) for raw in table.column("owners").to_pylist()])
         sizes, keys = list(map(len, keys)), np.concatenate(keys)
@@ -99,6 +102,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
         return pa.table({dealt: table.column("batch"), "keys": pa.array(map(_packed, found), pa.binary())})
 
     def cut(documents: pa.Table, repeated: pa.Table) -> pa.Table:
+        free_memory()
         batch = _Batch(documents, size)
         elsewhere = [_unpacked(raw) for raw in repeated.column("keys").to_pylist()]
         earlier = np.isin(batch.distinct, np.concatenate(elsewhere)) if elsewhere else np.zeros(len(batch.distinct), bool)

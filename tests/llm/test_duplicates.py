@@ -2,16 +2,18 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
 from procura.llm.components import components
 from procura.llm.near_duplicates import by_first_shingles, near_duplicates
-from procura.llm.repeats import remove_repeats
+from procura.llm.repeats import BATCH_BYTES, _Batch, remove_repeats
 from procura.llm.vectors import meetings, similar_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,6 +57,18 @@ def test_repeats_equal_brute_force(spark, texts):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_batch_of_documents_takes_little_memory():
+    draw = np.random.default_rng(1)  # made-up texts of five-letter words
+    texts = [" ".join(f"w{n:04}" for n in draw.integers(0, 10_000, 1000)) for _ in range(BATCH_BYTES // 6000)]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        _Batch(table, 13)
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_columns_of_any_name_are_kept(spark):
     docs = spark.sql("select id doc_id, 'a b' text, 'x' batch_of_documents, 'y' N_words, 'z' row_key from range(3)")
     left = remove_repeats(docs)
