@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from procura.plans import contracts, items, prices, spend, vendors
+from procura.plans.common import current_items
 from procura.plans.contracts import contract_items
 from procura.quality import jobs as dq
 from procura.quality.rules import contract_rules
@@ -113,3 +114,10 @@ def test_items_without_a_parent_are_spread_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_items_are_dealt_before_their_versions_are_sorted(spark, sf001):
+    tree = current_items(Tables(spark, sf001).po_item)._jdf.queryExecution().executedPlan().toString()
+    shuffle = tree.index("Exchange hashpartitioning")
+    assert "Sort" in tree[:shuffle] and "Sort" not in tree[shuffle:]
+    assert tree.count("Exchange") == 1
