@@ -145,12 +145,16 @@ def contract_material_group_consistency(items: DataFrame) -> DataFrame:
 
 
 def with_vendor(items: DataFrame, vendor: DataFrame) -> DataFrame:
-    """Attach the vendor record of the item's source and header vendor."""
+    """Attach the vendor record of the item's source and header vendor.
+
+    Vendors grow with the items. Their compressed files look small enough to
+    broadcast long before the table is, so each task is dealt its own vendors.
+    """
     v = one_per_vendor(vendor, ["source", "vendor_id", "account_group", "posting_block", "purchasing_block",
                                 "block_function"]) \
         .withColumn("__vendor_blocked", is_blocked()).withColumn("__has_vendor", F.lit(True)) \
         .drop("posting_block", "purchasing_block", "block_function")
-    return items.join(v, ["source", "vendor_id"], "left")
+    return items.join(v.hint("shuffle_hash"), ["source", "vendor_id"], "left")
 
 
 def intercompany_match(cfg: PurchasingConfig = DEFAULT_CONFIG) -> F.Column:

@@ -97,18 +97,14 @@ def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame
 
     Parents are drawn from items at a known plant. Group statistics are taken
     per business group, as each group is scored on its own; rows of groups
-    without a registry switch, and of unknown plants, have none.
+    without a registry switch, and of unknown plants, have none, nor is their
+    material looked up.
     """
     known_plants = F.broadcast(plant.select("plant_code").distinct())
     located = with_parent(resolve_plant(items, plant, how="left"), items.join(known_plants, "plant_code", "left_semi"))
-    if plant_material is None:
-        located = located.withColumn("is_obsolete_material", F.lit(None).cast("boolean"))
-    else:
-        obsolete = plant_material.groupBy("plant_code", "material").agg(F.max("is_obsolete_material").alias("is_obsolete_material"))
-        located = located.join(obsolete, ["plant_code", "material"], "left")
     located = materialize(with_vendor(located, vendor))
     # Open items per material, vendor, plant and type; material-group spread per
-    # material, rolled up from those groups. Both reach the rows in one join.
+    # material, rolled up from those groups. With whether the material is obsolete, they reach the rows in one join.
     open_keys = ["material", "vendor_id", "plant_code", "doc_type", "bg_name"]
     groups = located.filter(F.col("bg_name").isin(*groups)).groupBy(*open_keys).agg(
         F.count_if(F.col("deleted").isNull()).alias("__open_items"),
@@ -118,6 +114,12 @@ def contract_scoring_input(items: DataFrame, plant: DataFrame, vendor: DataFrame
         F.min("__g_min").alias("__mg_min"), F.max("__g_max").alias("__mg_max"),
         F.sum("__g_nulls").alias("__mg_nulls"), F.sum("__g_rows").alias("__rows"))
     stats = null_safe_join(groups.select(*open_keys, "__open_items"), per_material, ["material", "bg_name"])
+    if plant_material is None:
+        stats = stats.withColumn("is_obsolete_material", F.lit(None).cast("boolean"))
+    else:
+        obsolete = plant_material.groupBy("plant_code", "material").agg(F.max("is_obsolete_material").alias("is_obsolete_material"))
+        # Materials grow with the items: as a broadcast, all of them would take up memory in every task.
+        stats = stats.join(obsolete.hint("shuffle_hash"), ["plant_code", "material"], "left")
     return null_safe_join(located, stats, open_keys)
 
 

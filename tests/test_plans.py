@@ -4,6 +4,7 @@ reads the data once however many controls are live."""
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,15 @@ def test_items_are_dealt_before_their_versions_are_sorted(spark, sf001):
     shuffle = tree.index("Exchange hashpartitioning")
     assert "Sort" in tree[:shuffle] and "Sort" not in tree[shuffle:]
     assert tree.count("Exchange") == 1
+
+
+def test_contract_scoring_broadcasts_no_table_that_grows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(dq, "materialize", lambda df: df)
+    t = Tables(spark, sf001)
+    materials = spark.range(100).select(F.col("id").cast("string").alias("plant_code"), F.col("id").cast("string").alias("material"),
+                                        F.lit(True).alias("is_obsolete_material"))
+    prepared = dq.contract_scoring_input(contract_items(t.po_header, t.po_item), t.plant, t.vendor, ["CLM"], materials)
+    text = plan_text(prepared)
+    for keys in (r"source#\d+, vendor_id#\d+", r"plant_code#\d+, material#\d+"):
+        joins = re.findall(rf"\) (\w+)[^\n]*\nLeft keys \[2\]: \[{keys}\]", text)
+        assert joins and set(joins) == {"ShuffledHashJoin"}
